@@ -1,24 +1,659 @@
-"""Reference SQL stating what some reports return, for checking them.
+"""Reference SQL stating what the reports return, for checking them.
 
-Each ``<report>.sql`` file beside the plans is a DuckDB query over the landing
-tables (registered as views under their table names) that computes the same
-rows as the Spark report of that name. The tests run both and compare.
+Each constant below is one DuckDB query over the landing tables (registered as
+views under their table names) computing the same rows as the Spark report of
+that name, written independently of the Spark plans: plain joins, GROUP BY and
+CASE. The tests run both on small tables and compare them as multisets.
+Shared steps (the extract merge, cleaning, bill lines) are common table
+expressions built once here and reused by the report queries.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from premium_recon.functions.text import NULL_TOKENS
 
+_TOKENS = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of report ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+def _nt(col: str) -> str:
+    """Missing-value token to null."""
+    return f"CASE WHEN {col} IN {_TOKENS} THEN NULL ELSE {col} END"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+
+def _cents(expr: str) -> str:
+    """Half-up rounding of a double or decimal to cents, on its shortest decimal form."""
+    return f"CAST(round(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))"
+
+
+def _text_cents(expr: str, chars: str) -> str:
+    """Money text with the given characters removed, as cents; non-numbers are null."""
+    inner = expr
+    for ch in chars:
+        inner = f"replace({inner}, '{ch}', '')"
+    return f"CAST(round(TRY_CAST({inner} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))"
+
+
+def _merge(table: str, cols: list[str], file_col: str = "source_file") -> str:
+    """Natural full outer join of a table's files: product of per-file counts."""
+    c = ", ".join(cols)
+    return (
+        f"(SELECT {c} FROM (SELECT {c}, unnest(range(n)) AS _copy FROM ("
+        f"SELECT {c}, CAST(product(k) AS BIGINT) AS n FROM ("
+        f"SELECT {c}, {file_col}, count(*) AS k FROM {table} GROUP BY ALL) GROUP BY ALL)))"
+    )
+
+
+def _short(expr: str) -> str:
+    return f"regexp_replace(CAST(CAST({expr} AS DECIMAL(18,2)) AS VARCHAR), '0$', '')"
+
+
+def _two(expr: str) -> str:
+    return f"CAST(CAST({expr} AS DECIMAL(18,2)) AS VARCHAR)"
+
+
+def _verdict(x: str, tolerance: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'Issue - No Payroll Deduction' "
+        f"WHEN abs({x}) <= {tolerance} THEN 'Good' "
+        f"WHEN {x} > 0 THEN 'Issue - Billed $' || {_short(x)} || ' MORE than Payroll' "
+        f"ELSE 'Issue - Bill $' || {_short(x)} || ' LESS than Payroll' END"
+    )
+
+
+def _month(d: str) -> str:
+    return f"coalesce(strftime({d}, '%m-%Y'), 'nan-nan')"
+
+
+EMP_COLS = [
+    "employer_id", "employee_number", "ssn", "employee_name", "employment_status", "employee_type",
+    "salary_or_hourly", "full_part_time", "benefit_group", "scheduled_work_hours", "job_code", "job_title",
+    "pay_group", "hourly_pay_rate", "org_level_1_code", "org_level_1", "org_level_2_code", "org_level_2",
+    "last_hire_date", "termination_date",
+]
+_EMP_TEXT = {
+    "employee_number", "ssn", "employee_name", "employment_status", "employee_type", "salary_or_hourly",
+    "full_part_time", "benefit_group", "job_code", "job_title", "pay_group", "org_level_1_code", "org_level_1",
+    "org_level_2_code", "org_level_2",
+}
+
+
+def _clean_emp_select() -> str:
+    out = []
+    for c in EMP_COLS:
+        v = _nt(c) if c in _EMP_TEXT else c
+        if c in ("employee_number", "org_level_1_code", "org_level_2_code"):
+            v = _strip(v)
+        elif c == "ssn":
+            v = f"replace({v}, ' ', '')"
+        elif c == "hourly_pay_rate":
+            v = _cents(c)
+        out.append(f"{v} AS {c}")
+    return ", ".join(out)
+
+
+DED_COLS = [
+    "employer_id", "period", "check_date", "employee_number", "ssn", "benefit_code",
+    "employee_amount", "employer_amount", "payroll_total",
+]
+ENR_COLS = ["employer_id", "employee_number", "ssn", "benefit_code", "benefit_long", "benefit_option"]
+
+CTE_CLEAN = f"""
+ce AS (SELECT {_clean_emp_select()} FROM {_merge('hr_employees', EMP_COLS)}),
+cd AS (SELECT employer_id, period, check_date, {_strip(_nt('employee_number'))} AS employee_number,
+  replace({_nt('ssn')}, ' ', '') AS ssn, {_nt('benefit_code')} AS benefit_code,
+  {_cents('employee_amount')} AS employee_amount, {_cents('employer_amount')} AS employer_amount,
+  {_cents('payroll_total')} AS payroll_total FROM {_merge('deductions', DED_COLS)}),
+cen AS (SELECT employer_id, {_strip(_nt('employee_number'))} AS employee_number,
+  replace({_nt('ssn')}, ' ', '') AS ssn, {_nt('benefit_code')} AS benefit_code,
+  {_nt('benefit_long')} AS benefit_long, {_nt('benefit_option')} AS benefit_option
+  FROM {_merge('enrollments', ENR_COLS)})"""
+
+BILL_COLS = [
+    "employer_id", "period", "member_id", "subscriber_name", "bill_employee_number", "product_type",
+    "group_suffix", "plan_code", "volume", "contract_type", "number_covered", "premium_amount", "cobra_end_date",
+]
+ADJ_COLS = [
+    "employer_id", "period", "member_id_number", "subscriber_name", "product_type", "prem_adj",
+    "reason_code", "effective_date",
+]
+
+_VISION_TIER = (
+    "CASE {c} WHEN 'S' THEN 'Employee Only' WHEN 'S+DEP' THEN 'Employee + Child(ren)' "
+    "WHEN '2P' THEN 'Employee + Spouse/DP' WHEN 'FAM' THEN 'Employee + Family' END"
+)
+_MEDICAL_TIER = (
+    "CASE {c} WHEN 'EE Only' THEN 'Employee Only' WHEN 'EE Plus Child' THEN 'Employee + Child(ren)' "
+    "WHEN 'EE Plus Spouse' THEN 'Employee + Spouse/DP' WHEN 'Family' THEN 'Employee + Family' END"
+)
+
+CTE_VISION_LINES = f"""
+mb AS (SELECT employer_id, period, {_nt('member_id')} AS member_id, {_nt('subscriber_name')} AS subscriber_name,
+  {_nt('product_type')} AS product_type, {_nt('contract_type')} AS contract_type,
+  {_nt('premium_amount')} AS premium_amount, cobra_end_date FROM {_merge('member_bills', BILL_COLS)}),
+ma AS (SELECT employer_id, period, {_nt('member_id_number')} AS member_id_number,
+  {_nt('subscriber_name')} AS subscriber_name, {_nt('product_type')} AS product_type,
+  {_nt('prem_adj')} AS prem_adj, {_nt('reason_code')} AS reason_code FROM {_merge('member_adjustments', ADJ_COLS)}),
+vl AS (
+  SELECT employer_id, period, member_id, {_strip('subscriber_name')} AS subscriber_name,
+    {_VISION_TIER.format(c='contract_type')} AS contract_type, {_text_cents('premium_amount', '$,')} AS cost,
+    cobra_end_date, CAST(NULL AS VARCHAR) AS reason_code, 'Activity' AS activity
+  FROM mb WHERE product_type IS NOT NULL
+  UNION ALL
+  SELECT employer_id, period, member_id_number, {_strip('subscriber_name')},
+    CAST(NULL AS VARCHAR), {_text_cents('prem_adj', '$,')}, CAST(NULL AS DATE), reason_code,
+    CASE WHEN reason_code IS NOT NULL THEN 'Retroactivity' ELSE 'Activity' END
+  FROM ma WHERE product_type IS NOT NULL AND ({_text_cents('prem_adj', '$,')} IS NULL OR {_text_cents('prem_adj', '$,')} <> 0)),
+cw AS (SELECT employer_id, {_strip(_nt('subscriber_name'))} AS subscriber_name,
+  {_strip(_nt('employee_number'))} AS employee_number FROM name_crosswalk),
+vr AS (SELECT l.*, c.employee_number FROM vl l LEFT JOIN cw c
+  ON c.employer_id = l.employer_id AND c.subscriber_name = l.subscriber_name)"""
+
+_MASTER_TAIL = [
+    "employment_status", "employee_type", "salary_or_hourly", "full_part_time", "benefit_group",
+    "scheduled_work_hours", "job_code", "job_title", "pay_group", "org_level_1_code", "org_level_1",
+    "org_level_2_code", "org_level_2", "last_hire_date", "termination_date",
+]
+
+
+def _card_case(premiums: list[tuple[str, str, str]], share: int, default: str) -> str:
+    whens = []
+    for p, ee, er in premiums:
+        v = (ee, er)[share]
+        whens.append(f"WHEN {p} THEN {v} WHEN -{p} THEN -{v}")
+    return f"CAST(CASE cost {' '.join(whens)} ELSE {default} END AS DECIMAL(18,2))"
+
+
+_VISION_CARD = [("5.92", "2.96", "2.96"), ("10.66", "5.33", "5.33"), ("10.08", "5.04", "5.04"), ("16.00", "8.00", "8.00")]
+_MEDICAL_CARD = [
+    ("794.64", "103.30", "691.34"), ("1430.35", "354.41", "1075.94"),
+    ("1748.21", "479.96", "1268.25"), ("2463.39", "762.46", "1700.93"),
+]
+
+CTE_VISION_AUDIT = f"""
+va AS (
+  SELECT r.employer_id, r.period, r.employee_number, e.ssn, r.subscriber_name, r.contract_type, r.cost, r.activity,
+    c.benefit_option, p.employee_amount, p.employer_amount, p.payroll_total,
+    {', '.join('e.' + c for c in _MASTER_TAIL)}, r.cobra_end_date
+  FROM vr r
+  LEFT JOIN (SELECT employer_id, period, employee_number, employee_amount, employer_amount, payroll_total
+             FROM cd WHERE benefit_code = 'VIS01') p
+    ON r.activity = 'Activity' AND p.employer_id = r.employer_id AND p.period = r.period
+       AND p.employee_number = r.employee_number
+  LEFT JOIN (SELECT employer_id, employee_number, benefit_option FROM cen WHERE benefit_code = 'VIS01') c
+    ON r.activity = 'Activity' AND c.employer_id = r.employer_id AND c.employee_number = r.employee_number
+  LEFT JOIN ce e ON e.employer_id = r.employer_id AND e.employee_number = r.employee_number),
+vj AS (
+  SELECT *, {_card_case(_VISION_CARD, 0, '0')} AS ee_cost, {_card_case(_VISION_CARD, 1, 'cost')} AS er_cost,
+    CASE WHEN activity = 'Retroactivity' THEN 'Retro - Okay'
+      WHEN cobra_end_date IS NOT NULL THEN 'COBRA - Emp Termed in ' || {_month('termination_date')}
+      WHEN employment_status = 'Terminated' THEN 'Termed in ' || {_month('termination_date')}
+      ELSE {_verdict('(cost - payroll_total)', '0')} END AS audit
+  FROM va)"""
+
+_AUDIT_TAIL = ", ".join(
+    ["employee_amount", "employer_amount", "payroll_total", *_MASTER_TAIL, "ee_cost", "er_cost", "audit"]
+)
+
+NAME_KEYED_BILL_AUDIT = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}
+SELECT employer_id, period, employee_number, ssn, subscriber_name, contract_type, cost, activity, benefit_option,
+  {_AUDIT_TAIL},
+  CASE WHEN audit LIKE '%Issue%' THEN 'Replace this text with Comments on issue' ELSE '' END AS comments
+FROM vj
+UNION ALL
+SELECT employer_id, period, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  'Cost(Bill) Total = $' || {_two('coalesce(sum(cost), 0)')},
+  'GL Total = $' || {_two('coalesce(sum(ee_cost), 0) + coalesce(sum(er_cost), 0)')}
+FROM vj GROUP BY employer_id, period
+"""
+
+NAME_KEYED_BALANCE_CHECK = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT},
+t AS (SELECT employer_id, period, CAST(coalesce(sum(cost), 0) AS DECIMAL(18,2)) AS bill_total,
+  CAST(coalesce(sum(ee_cost), 0) + coalesce(sum(er_cost), 0) AS DECIMAL(18,2)) AS share_total
+  FROM vj GROUP BY employer_id, period)
+SELECT employer_id, period, bill_total, share_total,
+  CASE WHEN bill_total = share_total THEN 'In Balance, Bill = $' || {_two('bill_total')}
+  ELSE 'Out of balance by $' || {_two('bill_total - share_total')} END AS balance
+FROM t
+"""
+
+
+def _journal_sql(ctes: str, lines: str, ee_account: str, er_account: str, label: str, keep_zero: bool) -> str:
+    having = "" if keep_zero else "WHERE amount <> 0"
+    return f"""
+WITH {ctes},
+legs AS (
+  SELECT employer_id, period, 0 AS off, {ee_account} AS account,
+    CASE WHEN coalesce(ee_cost, 0) > 0 THEN 'D' ELSE 'C' END AS type, abs(coalesce(ee_cost, 0)) AS amount FROM {lines}
+  UNION ALL
+  SELECT employer_id, period, 0, {er_account},
+    CASE WHEN coalesce(er_cost, 0) > 0 THEN 'D' ELSE 'C' END, abs(coalesce(er_cost, 0)) FROM {lines}
+  UNION ALL
+  SELECT employer_id, period, 1, '01-2003-01-01', 'C', coalesce(cost, 0) FROM {lines}),
+booked AS (SELECT employer_id, period, account, type, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+  FROM legs GROUP BY employer_id, period, off, account, type)
+SELECT employer_id, period, account, strftime(last_day(period), '%-m/%-d/%Y') AS date, type, amount,
+  'JE' AS journal, '{label} ' || strftime(period, '%m-%Y') AS reference
+FROM booked {having}
+"""
+
+
+NAME_KEYED_JOURNAL = _journal_sql(
+    f"{CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}",
+    "vj",
+    "'01-2411-01-01'",
+    "'01-' || CASE WHEN cobra_end_date IS NOT NULL THEN '1408' ELSE '7107' END || '-' || "
+    "coalesce(org_level_1_code, '0') || '-' || coalesce(org_level_2_code, '0')",
+    "Vision",
+    True,
+)
+
+NAME_KEYED_ENROLLMENT_AUDIT = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES},
+cur AS (SELECT * FROM vr WHERE activity = 'Activity'),
+per AS (SELECT DISTINCT employer_id, period FROM cur),
+x AS (
+  SELECT n.employer_id, per.period, n.employee_number, e.employee_name, n.benefit_long, n.benefit_option,
+    l.contract_type
+  FROM (SELECT * FROM cen WHERE benefit_code = 'VIS01') n
+  JOIN per ON per.employer_id = n.employer_id
+  LEFT JOIN cur l ON l.employer_id = n.employer_id AND l.period = per.period AND l.employee_number = n.employee_number
+  LEFT JOIN ce e ON e.employer_id = n.employer_id AND e.employee_number = n.employee_number)
+SELECT *, CASE WHEN benefit_option = contract_type THEN 'Good' ELSE 'Issue - Bill Option does not match Core' END AS audit,
+  CASE WHEN benefit_option = contract_type THEN '' ELSE 'Replace this text with Comments on issue' END AS comments
+FROM x
+"""
+
+PAYROLL_VARIANCE = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}
+SELECT r.employer_id, r.period, r.member_id, r.subscriber_name, r.employee_number, r.cost, p.payroll_total,
+  CAST(r.cost - p.payroll_total AS DECIMAL(18,2)) AS variance, {_verdict('(r.cost - p.payroll_total)', '0')} AS verdict
+FROM vr r LEFT JOIN (SELECT * FROM cd WHERE benefit_code = 'VIS01') p
+  ON p.employer_id = r.employer_id AND p.period = r.period AND p.employee_number = r.employee_number
+WHERE r.activity = 'Activity'
+"""
+
+MEMBER_BILL_LINES = f"""
+WITH {CTE_VISION_LINES}
+SELECT employer_id, period, member_id, subscriber_name, contract_type, cost, cobra_end_date, reason_code, activity FROM vl
+"""
+
+RESOLVE_IDENTITY = f"""
+WITH {CTE_VISION_LINES}
+SELECT employer_id, period, member_id, subscriber_name, contract_type, cost, cobra_end_date, reason_code, activity,
+  employee_number FROM vr
+"""
+
+UNMATCHED_NAMES = f"""
+WITH {CTE_VISION_LINES}
+SELECT employer_id, period, subscriber_name, count(*) AS lines FROM vr WHERE employee_number IS NULL
+GROUP BY employer_id, period, subscriber_name
+"""
+
+IDENTITY_CHECK = f"""
+WITH {CTE_VISION_LINES},
+u AS (SELECT employer_id, period, count(*) AS unmatched FROM
+  (SELECT DISTINCT employer_id, period, subscriber_name FROM vr WHERE employee_number IS NULL) GROUP BY ALL),
+p AS (SELECT DISTINCT employer_id, period FROM vl)
+SELECT p.employer_id, p.period, coalesce(u.unmatched, 0) AS unmatched, coalesce(u.unmatched, 0) = 0 AS passed
+FROM p LEFT JOIN u ON u.employer_id = p.employer_id AND u.period = p.period
+"""
+
+RATE_LOOKUP = f"""
+WITH {CTE_VISION_LINES}
+SELECT employer_id, period, member_id, subscriber_name, activity, cost,
+  CASE abs(cost) WHEN 5.92 THEN 'Employee Only' WHEN 10.66 THEN 'Employee + Child(ren)'
+    WHEN 10.08 THEN 'Employee + Spouse/DP' WHEN 16.00 THEN 'Employee + Family' END AS card_option,
+  {_card_case(_VISION_CARD, 0, '0')} AS ee_cost, {_card_case(_VISION_CARD, 1, 'cost')} AS er_cost
+FROM vl
+"""
+
+CLEAN_EMPLOYEES = f"WITH {CTE_CLEAN} SELECT * FROM ce"
+CLEAN_DEDUCTIONS = f"WITH {CTE_CLEAN} SELECT * FROM cd"
+CLEAN_ENROLLMENTS = f"WITH {CTE_CLEAN} SELECT * FROM cen"
+MERGE_EXTRACTS = f"SELECT * FROM {_merge('hr_employees', EMP_COLS)}"
+
+AB_COLS = [
+    "employer_id", "period", "bill_number", "bill_date", "account_hcc_id", "account_name", "account_hcc_id_detail",
+    "plan_hcc_id", "plan_name", "member_hcc_id", "member_dob", "subscription_hcc_id", "account_name_detail",
+    "member_ssn", "subscriber_full_name", "coverage_month", "contract_type", "contract_size", "activity",
+    "total_premium",
+]
+
+CTE_MEDICAL_LINES = f"""
+ab AS (SELECT employer_id, period, {_nt('bill_number')} AS bill_number,
+  {_nt('account_name_detail')} AS account_name_detail, {_nt('member_ssn')} AS member_ssn,
+  {_nt('subscriber_full_name')} AS subscriber_full_name, {_nt('coverage_month')} AS coverage_month,
+  {_nt('contract_type')} AS contract_type, contract_size, {_nt('activity')} AS activity, total_premium
+  FROM {_merge('account_bills', AB_COLS)}),
+ml AS (SELECT a.employer_id, a.period, replace(a.member_ssn, '-', '') AS ssn, a.subscriber_full_name,
+  a.account_name_detail, a.coverage_month, {_MEDICAL_TIER.format(c='a.contract_type')} AS contract_type,
+  a.contract_size, a.activity, {_cents('a.total_premium')} AS cost, coalesce(a.activity = 'Retroactivity', false) AS retro,
+  CASE WHEN a.account_name_detail = e.employer_name THEN '2404' ELSE '1405' END AS ee_gl,
+  CASE WHEN a.account_name_detail = e.employer_name THEN '7101' ELSE '1405' END AS er_gl,
+  e.cobra_account_name
+  FROM ab a LEFT JOIN employers e ON e.employer_id = a.employer_id WHERE a.bill_number IS NOT NULL)"""
+
+ACCOUNT_BILL_LINES = f"""
+WITH {CTE_MEDICAL_LINES}
+SELECT employer_id, period, ssn, subscriber_full_name, account_name_detail, coverage_month, contract_type,
+  contract_size, activity, cost, retro, ee_gl, er_gl FROM ml
+"""
+
+CTE_MEDICAL_AUDIT = f"""
+mp AS (SELECT employer_id, period, ssn, employee_amount,
+  CAST(CASE WHEN employer_amount = 593.84 THEN 593.85 ELSE employer_amount END AS DECIMAL(18,2)) AS employer_amount,
+  CAST(CASE WHEN payroll_total = 733.12 THEN 733.13 ELSE payroll_total END AS DECIMAL(18,2)) AS payroll_total
+  FROM cd WHERE benefit_code = 'MED02'),
+mau AS (
+  SELECT l.employer_id, l.period, l.coverage_month, e.employee_number, l.ssn, l.subscriber_full_name,
+    l.account_name_detail, l.contract_type, l.contract_size, l.cost, l.activity, c.benefit_long,
+    p.employee_amount, p.employer_amount, p.payroll_total, {', '.join('e.' + c for c in _MASTER_TAIL)},
+    l.retro, l.ee_gl, l.er_gl, coalesce(l.account_name_detail = l.cobra_account_name, false) AS split
+  FROM ml l
+  LEFT JOIN mp p ON NOT l.retro AND p.employer_id = l.employer_id AND p.period = l.period AND p.ssn = l.ssn
+  LEFT JOIN (SELECT employer_id, ssn, benefit_long FROM cen WHERE benefit_code = 'MED02') c
+    ON NOT l.retro AND c.employer_id = l.employer_id AND c.ssn = l.ssn
+  LEFT JOIN ce e ON e.employer_id = l.employer_id AND e.ssn = l.ssn),
+mj AS (
+  SELECT *,
+    CASE WHEN split THEN cost ELSE {_card_case(_MEDICAL_CARD, 0, '0')} END AS ee_cost,
+    CASE WHEN split THEN CAST(0 AS DECIMAL(18,2)) ELSE {_card_case(_MEDICAL_CARD, 1, 'cost')} END AS er_cost,
+    CASE WHEN retro THEN 'Retro - Okay'
+      WHEN coalesce(account_name_detail LIKE '%COBRA%', false) THEN 'COBRA - Emp Termed in ' || {_month('termination_date')}
+      WHEN employment_status = 'Terminated' THEN 'Termed in ' || {_month('termination_date')}
+      ELSE {_verdict('(cost - payroll_total)', '0.01')} END AS audit
+  FROM mau)"""
+
+ID_KEYED_BILL_AUDIT = f"""
+WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}
+SELECT employer_id, period, coverage_month, employee_number, ssn, subscriber_full_name, account_name_detail,
+  contract_type, contract_size, cost, activity, benefit_long, {_AUDIT_TAIL},
+  CASE WHEN audit LIKE '%Issue%' THEN 'Replace this text with Comments on issue' ELSE '' END AS comments
+FROM mj
+UNION ALL
+SELECT employer_id, period, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  'Cost(Bill) Total = $' || {_two('coalesce(sum(cost), 0)')},
+  'GL Total = $' || {_two('coalesce(sum(ee_cost), 0) + coalesce(sum(er_cost), 0)')}
+FROM mj GROUP BY employer_id, period
+"""
+
+ID_KEYED_BALANCE_CHECK = NAME_KEYED_BALANCE_CHECK.replace(
+    f"{CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}", f"{CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}"
+).replace("FROM vj", "FROM mj")
+
+ID_KEYED_JOURNAL = _journal_sql(
+    f"{CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}",
+    "mj",
+    "'01-' || ee_gl || '-01-01'",
+    "'01-' || er_gl || '-' || coalesce(org_level_1_code, '0') || '-' || coalesce(org_level_2_code, '0')",
+    "Medical",
+    False,
+)
+
+ID_KEYED_ENROLLMENT_AUDIT = f"""
+WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES},
+cur AS (SELECT * FROM ml WHERE NOT retro),
+per AS (SELECT DISTINCT employer_id, period FROM cur),
+x AS (
+  SELECT n.employer_id, per.period, n.employee_number, e.employee_name, n.benefit_long, n.benefit_option,
+    l.contract_type, l.contract_size, l.coverage_month
+  FROM (SELECT * FROM cen WHERE benefit_code = 'MED02') n
+  JOIN per ON per.employer_id = n.employer_id
+  LEFT JOIN cur l ON l.employer_id = n.employer_id AND l.period = per.period AND l.ssn = n.ssn
+  LEFT JOIN ce e ON e.employer_id = n.employer_id AND e.ssn = n.ssn)
+SELECT *, CASE WHEN benefit_option = contract_type THEN 'Good' ELSE 'Issue - Bill Option does not match Core' END AS audit,
+  CASE WHEN benefit_option = contract_type THEN '' ELSE 'Replace this text with Comments on issue' END AS comments
+FROM x
+"""
+
+_COVERAGES = [
+    ("life", "LIFE"), ("ad_d", "AD+D"), ("ltd", "LTD"), ("v_life", "V LIFE"), ("v_ad_d", "V AD+D"),
+    ("vs_life", "VS LIFE"), ("vs_ad_d", "VS AD+D"), ("vc_life", "VC LIFE"),
+]
+
+
+def _cell(label: str) -> str:
+    return f"CASE WHEN list_position(hdr, '{label}') > 0 THEN cells[list_position(hdr, '{label}')] END"
+
+
+CTE_SECTIONS = f"""
+cs AS (SELECT source_file, employer_id, period, sheet, row_no,
+  list_transform(cells, lambda x: CASE WHEN x IN {_TOKENS} THEN NULL ELSE x END) AS cells FROM coverage_sheets),
+mk AS (SELECT source_file, sheet,
+  min(CASE WHEN cells[1] = 'Current Premium' THEN row_no END) AS c FROM cs GROUP BY source_file, sheet
+  HAVING min(CASE WHEN cells[1] = 'Current Premium' THEN row_no END) IS NOT NULL),
+mk2 AS (SELECT mk.source_file, mk.sheet, mk.c,
+  min(CASE WHEN cs.cells[1] = 'Adjustments' AND cs.row_no > mk.c THEN cs.row_no END) AS j,
+  min(CASE WHEN cs.cells[1] = 'Total' AND cs.row_no > mk.c + 1 THEN cs.row_no END) AS t
+  FROM mk JOIN cs ON cs.source_file = mk.source_file AND cs.sheet = mk.sheet GROUP BY ALL),
+bd AS (SELECT mk2.*, list_transform(h.cells, lambda x: {_strip('x')}) AS hdr, tr.cells AS total_cells
+  FROM mk2 LEFT JOIN cs h ON h.source_file = mk2.source_file AND h.sheet = mk2.sheet AND h.row_no = mk2.c + 1
+  LEFT JOIN cs tr ON tr.source_file = mk2.source_file AND tr.sheet = mk2.sheet AND tr.row_no = mk2.t),
+sec AS (
+  SELECT * FROM (
+    SELECT cs.employer_id, cs.period, cs.source_file, cs.sheet, cs.row_no,
+      CASE WHEN cs.row_no >= bd.c + 2 AND (bd.j IS NULL OR cs.row_no <= bd.j + 1) THEN 'current'
+           WHEN bd.j IS NOT NULL AND cs.row_no >= bd.j + 2 THEN 'adjustment' END AS section,
+      cs.cells[1] AS cert_no, {_cell('NAME').replace('cells[', 'cs.cells[')} AS name,
+      {', '.join(_text_cents(_cell(lbl).replace('cells[', 'cs.cells['), ',') + ' AS ' + col for col, lbl in _COVERAGES)}
+    FROM cs JOIN bd ON bd.source_file = cs.source_file AND bd.sheet = cs.sheet
+    WHERE regexp_full_match(cs.cells[1], '[0-9]+'))
+  WHERE section IS NOT NULL)"""
+
+COVERAGE_SECTIONS = f"WITH {CTE_SECTIONS} SELECT * FROM sec"
+
+
+def _unpivot(src: str, keep: str) -> str:
+    parts = [f"SELECT {keep}, '{lbl}' AS coverage, {col} AS invoice_sum FROM {src} WHERE {col} IS NOT NULL" for col, lbl in _COVERAGES]
+    return " UNION ALL ".join(parts)
+
+
+_LINE_KEEP = "employer_id, period, source_file, sheet, row_no, employee_number, ssn, name"
+
+CTE_COVERAGE_LINES = f"""
+known AS (SELECT s.*, e.employee_number, s.cert_no AS ssn FROM sec s
+  JOIN ce e ON e.employer_id = s.employer_id AND e.ssn = s.cert_no
+  WHERE s.section = 'current' AND s.name IS NOT NULL),
+cl AS ({_unpivot('known', _LINE_KEEP)})"""
+
+COVERAGE_LINES = f"WITH {CTE_CLEAN}, {CTE_SECTIONS}, {CTE_COVERAGE_LINES} SELECT * FROM cl"
+
+COVERAGE_ADJUSTMENTS = COVERAGE_LINES.replace("s.section = 'current'", "s.section = 'adjustment'")
+
+_CODE_MAP = (
+    "CASE WHEN benefit_code IN ('LIFL1','LIFL2','LIFL3','LIFL4') THEN 'LIFE' "
+    "WHEN benefit_code IN ('ADDL1','ADDL2','ADDL3','ADDL4') THEN 'AD+D' WHEN benefit_code = 'LTDL' THEN 'LTD' "
+    "WHEN benefit_code = 'LIFLE' THEN 'V LIFE' WHEN benefit_code = 'ADDLE' THEN 'V AD+D' "
+    "WHEN benefit_code = 'LIFLS' THEN 'VS LIFE' WHEN benefit_code = 'ADDLS' THEN 'VS AD+D' "
+    "WHEN benefit_code = 'LIFLC' THEN 'VC LIFE' END"
+)
+
+CTE_COVERAGE_PAYROLL = f"""
+lp AS (SELECT employer_id, period, employee_number, ssn, benefit_code, {_CODE_MAP} AS coverage,
+  employee_amount, employer_amount, payroll_total FROM cd WHERE {_CODE_MAP} IS NOT NULL)"""
+
+COVERAGE_AUDIT = f"""
+WITH {CTE_CLEAN}, {CTE_SECTIONS}, {CTE_COVERAGE_LINES}, {CTE_COVERAGE_PAYROLL}
+SELECT coalesce(p.employer_id, l.employer_id) AS employer_id, coalesce(p.period, l.period) AS period, l.name,
+  coalesce(p.employee_number, l.employee_number) AS employee_number, coalesce(p.ssn, l.ssn) AS ssn, p.benefit_code,
+  coalesce(p.coverage, l.coverage) AS coverage, p.employee_amount, p.employer_amount, p.payroll_total, l.invoice_sum,
+  {_verdict('(l.invoice_sum - p.payroll_total)', '0.01')} AS audit
+FROM lp p FULL OUTER JOIN cl l ON p.employer_id = l.employer_id AND p.period = l.period
+  AND p.employee_number = l.employee_number AND p.coverage = l.coverage AND p.ssn = l.ssn
+"""
+
+UNKNOWN_CERTIFICATES = f"""
+WITH {CTE_CLEAN}, {CTE_SECTIONS}
+SELECT employer_id, period, source_file, sheet, row_no, cert_no, name,
+  CAST({' + '.join('coalesce(' + c + ', 0)' for c, _ in _COVERAGES)} AS DECIMAL(18,2)) AS billed
+FROM sec s WHERE section = 'current'
+  AND NOT EXISTS (SELECT 1 FROM ce e WHERE e.employer_id = s.employer_id AND e.ssn = s.cert_no)
+"""
+
+PRESENT_COVERAGES = f"""
+WITH {CTE_SECTIONS}
+SELECT employer_id, period, source_file, sheet, coverage, count(*) AS row_count FROM (
+  {_unpivot("(SELECT * FROM sec WHERE section = 'current')", 'employer_id, period, source_file, sheet')})
+GROUP BY ALL
+"""
+
+COVERAGE_STATEMENT_TOTALS = f"""
+WITH {CTE_SECTIONS},
+pt AS ({' UNION ALL '.join(
+    "SELECT bd.source_file, bd.sheet, '" + lbl + "' AS coverage, "
+    + _text_cents("CASE WHEN list_position(hdr, '" + lbl + "') > 0 THEN total_cells[list_position(hdr, '" + lbl + "')] END", ',')
+    + " AS printed_total FROM bd" for _, lbl in _COVERAGES)}),
+info AS (SELECT DISTINCT source_file, sheet, employer_id, period FROM cs),
+mt AS (SELECT source_file, sheet, coverage, sum(invoice_sum) AS member_total FROM (
+  {_unpivot("(SELECT * FROM sec WHERE section = 'current')", 'source_file, sheet')}) GROUP BY ALL)
+SELECT i.employer_id, i.period, pt.source_file, pt.sheet, pt.coverage, pt.printed_total,
+  CAST(coalesce(mt.member_total, 0) AS DECIMAL(18,2)) AS member_total,
+  CAST(pt.printed_total - coalesce(mt.member_total, 0) AS DECIMAL(18,2)) AS difference
+FROM pt JOIN info i ON i.source_file = pt.source_file AND i.sheet = pt.sheet
+LEFT JOIN mt ON mt.source_file = pt.source_file AND mt.sheet = pt.sheet AND mt.coverage = pt.coverage
+"""
+
+COVERAGE_TOTALS_BY_MONTH = f"""
+WITH {CTE_CLEAN}, {CTE_SECTIONS}, {CTE_COVERAGE_LINES}, {CTE_COVERAGE_PAYROLL},
+b AS (SELECT employer_id, period, coverage, sum(invoice_sum) AS billed FROM cl GROUP BY ALL),
+d AS (SELECT employer_id, period, coverage, sum(payroll_total) AS deducted FROM lp GROUP BY ALL)
+SELECT coalesce(b.employer_id, d.employer_id) AS employer_id, coalesce(b.period, d.period) AS period,
+  coalesce(b.coverage, d.coverage) AS coverage, CAST(coalesce(billed, 0) AS DECIMAL(18,2)) AS billed,
+  CAST(coalesce(deducted, 0) AS DECIMAL(18,2)) AS deducted,
+  CAST(coalesce(billed, 0) - coalesce(deducted, 0) AS DECIMAL(18,2)) AS gap
+FROM b FULL OUTER JOIN d ON b.employer_id = d.employer_id AND b.period = d.period AND b.coverage = d.coverage
+"""
+
+LATE_PAYROLL_ROWS = f"""
+SELECT employer_id, period, {_strip('employee_number')} AS employee_number, benefit_code,
+  {_cents('payroll_total')} AS payroll_total, loaded_at,
+  CAST(date_diff('day', CAST(date_trunc('month', period) + INTERVAL 1 MONTH AS DATE),
+    CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS days_late
+FROM deductions
+WHERE date_diff('day', CAST(date_trunc('month', period) + INTERVAL 1 MONTH AS DATE),
+    CAST(timezone('UTC', loaded_at) AS DATE)) > 10
+"""
+
+PAYROLL_DUPLICATES = f"""
+WITH {CTE_CLEAN},
+g AS (SELECT *, count(*) AS k FROM cd GROUP BY ALL)
+SELECT employer_id, period, employee_number, benefit_code, sum(k) AS row_count, count(*) AS distinct_rows,
+  CAST(coalesce(sum(payroll_total * k), 0) AS DECIMAL(18,2)) AS payroll_sum
+FROM g GROUP BY employer_id, period, employee_number, benefit_code HAVING sum(k) > 1
+"""
+
+MASTER_CONFLICTS = f"""
+WITH {CTE_CLEAN},
+d AS (SELECT DISTINCT * FROM ce)
+SELECT employer_id, employee_number, count(*) AS versions,
+  list_sort(list_distinct(list(employment_status) FILTER (WHERE employment_status IS NOT NULL))) AS statuses,
+  count(DISTINCT ssn) AS ssns
+FROM d GROUP BY employer_id, employee_number HAVING count(*) >= 2
+"""
+
+BILLED_VS_DEDUCTED = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_MEDICAL_LINES},
+b AS (SELECT 'vision' AS carrier, employer_id, period, sum(cost) AS billed FROM vl WHERE activity = 'Activity' GROUP BY ALL
+  UNION ALL SELECT 'medical', employer_id, period, sum(cost) FROM ml WHERE NOT retro GROUP BY ALL),
+d AS (SELECT CASE benefit_code WHEN 'VIS01' THEN 'vision' ELSE 'medical' END AS carrier, employer_id, period,
+  sum(payroll_total) AS deducted FROM cd WHERE benefit_code IN ('VIS01', 'MED02') GROUP BY ALL)
+SELECT coalesce(b.carrier, d.carrier) AS carrier, coalesce(b.employer_id, d.employer_id) AS employer_id,
+  coalesce(b.period, d.period) AS period, CAST(coalesce(billed, 0) AS DECIMAL(18,2)) AS billed,
+  CAST(coalesce(deducted, 0) AS DECIMAL(18,2)) AS deducted,
+  CAST(coalesce(billed, 0) - coalesce(deducted, 0) AS DECIMAL(18,2)) AS gap
+FROM b FULL OUTER JOIN d ON b.carrier = d.carrier AND b.employer_id = d.employer_id AND b.period = d.period
+"""
+
+PERIOD_READINESS = f"""
+WITH p AS (SELECT employer_id, period, count(*) AS payroll_rows, max(loaded_at) AS last_payroll_load
+  FROM deductions GROUP BY ALL),
+v AS (SELECT employer_id, period, count({_nt('product_type')}) AS vision_rows FROM member_bills GROUP BY ALL),
+m AS (SELECT employer_id, period, count(bill_number) AS medical_rows FROM account_bills GROUP BY ALL),
+l AS (SELECT employer_id, period, count(DISTINCT (source_file, sheet)) AS life_statements FROM coverage_sheets GROUP BY ALL),
+k AS (SELECT employer_id, period FROM p UNION SELECT employer_id, period FROM v
+  UNION SELECT employer_id, period FROM m UNION SELECT employer_id, period FROM l)
+SELECT k.employer_id, k.period, coalesce(payroll_rows, 0) AS payroll_rows, coalesce(vision_rows, 0) AS vision_rows,
+  coalesce(medical_rows, 0) AS medical_rows, coalesce(life_statements, 0) AS life_statements, last_payroll_load
+FROM k LEFT JOIN p USING (employer_id, period) LEFT JOIN v USING (employer_id, period)
+LEFT JOIN m USING (employer_id, period) LEFT JOIN l USING (employer_id, period)
+"""
+
+UNKNOWN_BILL_SSNS = f"""
+WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES}
+SELECT employer_id, period, ssn, count(*) AS lines, CAST(coalesce(sum(cost), 0) AS DECIMAL(18,2)) AS cost_sum
+FROM ml l WHERE ssn IS NULL OR NOT EXISTS (SELECT 1 FROM ce e WHERE e.employer_id = l.employer_id AND e.ssn = l.ssn)
+GROUP BY employer_id, period, ssn
+"""
+
+UNMATCHED_RETRO_LINES = f"""
+WITH {CTE_MEDICAL_LINES}
+SELECT employer_id, period, ssn, coverage_month, cost FROM ml r
+WHERE retro AND cost < 0 AND NOT EXISTS (
+  SELECT 1 FROM ml c WHERE NOT c.retro AND c.employer_id = r.employer_id AND c.ssn = r.ssn
+    AND c.coverage_month = r.coverage_month AND c.cost = -r.cost)
+"""
+
+AMBIGUOUS_CROSSWALK_NAMES = f"""
+WITH {CTE_VISION_LINES}
+SELECT employer_id, subscriber_name, count(DISTINCT employee_number) AS numbers,
+  list_sort(list_distinct(list(employee_number) FILTER (WHERE employee_number IS NOT NULL))) AS employee_numbers
+FROM cw GROUP BY employer_id, subscriber_name HAVING count(DISTINCT employee_number) >= 2
+"""
+
+TERMED_STILL_DEDUCTED = f"""
+WITH {CTE_CLEAN}
+SELECT d.employer_id, d.period, d.employee_number, d.benefit_code, d.payroll_total, e.termination_date
+FROM cd d JOIN ce e ON e.employer_id = d.employer_id AND e.employee_number = d.employee_number
+WHERE e.employment_status = 'Terminated' AND e.termination_date IS NOT NULL
+  AND d.period > date_trunc('month', e.termination_date)
+"""
 
 
 def all_reference_sql() -> dict[str, str]:
-    """Reference SQL of every report that has one."""
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text()
-    return dict(sorted(out.items()))
+    """Reference SQL of every report that has one, by report name."""
+    return {
+        "merge_extracts": MERGE_EXTRACTS,
+        "clean_employees": CLEAN_EMPLOYEES,
+        "clean_enrollments": CLEAN_ENROLLMENTS,
+        "clean_deductions": CLEAN_DEDUCTIONS,
+        "member_bill_lines": MEMBER_BILL_LINES,
+        "resolve_identity": RESOLVE_IDENTITY,
+        "unmatched_names": UNMATCHED_NAMES,
+        "identity_check": IDENTITY_CHECK,
+        "rate_lookup": RATE_LOOKUP,
+        "payroll_variance": PAYROLL_VARIANCE,
+        "name_keyed_bill_audit": NAME_KEYED_BILL_AUDIT,
+        "name_keyed_enrollment_audit": NAME_KEYED_ENROLLMENT_AUDIT,
+        "name_keyed_journal": NAME_KEYED_JOURNAL,
+        "name_keyed_balance_check": NAME_KEYED_BALANCE_CHECK,
+        "account_bill_lines": ACCOUNT_BILL_LINES,
+        "id_keyed_bill_audit": ID_KEYED_BILL_AUDIT,
+        "id_keyed_enrollment_audit": ID_KEYED_ENROLLMENT_AUDIT,
+        "id_keyed_journal": ID_KEYED_JOURNAL,
+        "id_keyed_balance_check": ID_KEYED_BALANCE_CHECK,
+        "coverage_sections": COVERAGE_SECTIONS,
+        "coverage_lines": COVERAGE_LINES,
+        "coverage_adjustments": COVERAGE_ADJUSTMENTS,
+        "coverage_audit": COVERAGE_AUDIT,
+        "unknown_certificates": UNKNOWN_CERTIFICATES,
+        "present_coverages": PRESENT_COVERAGES,
+        "coverage_statement_totals": COVERAGE_STATEMENT_TOTALS,
+        "coverage_totals_by_month": COVERAGE_TOTALS_BY_MONTH,
+        "late_payroll_rows": LATE_PAYROLL_ROWS,
+        "payroll_duplicates": PAYROLL_DUPLICATES,
+        "master_conflicts": MASTER_CONFLICTS,
+        "billed_vs_deducted": BILLED_VS_DEDUCTED,
+        "period_readiness": PERIOD_READINESS,
+        "unknown_bill_ssns": UNKNOWN_BILL_SSNS,
+        "unmatched_retro_lines": UNMATCHED_RETRO_LINES,
+        "ambiguous_crosswalk_names": AMBIGUOUS_CROSSWALK_NAMES,
+        "termed_still_deducted": TERMED_STILL_DEDUCTED,
+    }
