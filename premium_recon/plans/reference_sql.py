@@ -224,11 +224,11 @@ FROM t
 """
 
 
-def _journal_sql(ctes: str, lines: str, ee_account: str, er_account: str, label: str, keep_zero: bool) -> str:
+def _journal_cte(name: str, lines: str, ee_account: str, er_account: str, label: str, keep_zero: bool) -> str:
+    """CTEs ``{name}_legs`` and ``{name}``: a carrier's journal rows from its audited lines."""
     having = "" if keep_zero else "WHERE amount <> 0"
     return f"""
-WITH {ctes},
-legs AS (
+{name}_legs AS (
   SELECT employer_id, period, 0 AS off, {ee_account} AS account,
     CASE WHEN coalesce(ee_cost, 0) > 0 THEN 'D' ELSE 'C' END AS type, abs(coalesce(ee_cost, 0)) AS amount FROM {lines}
   UNION ALL
@@ -236,39 +236,40 @@ legs AS (
     CASE WHEN coalesce(er_cost, 0) > 0 THEN 'D' ELSE 'C' END, abs(coalesce(er_cost, 0)) FROM {lines}
   UNION ALL
   SELECT employer_id, period, 1, '01-2003-01-01', 'C', coalesce(cost, 0) FROM {lines}),
-booked AS (SELECT employer_id, period, account, type, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
-  FROM legs GROUP BY employer_id, period, off, account, type)
-SELECT employer_id, period, account, strftime(last_day(period), '%-m/%-d/%Y') AS date, type, amount,
-  'JE' AS journal, '{label} ' || strftime(period, '%m-%Y') AS reference
-FROM booked {having}
-"""
+{name} AS (SELECT employer_id, period, account, strftime(last_day(period), '%-m/%-d/%Y') AS date, type, amount,
+  'JE' AS journal, '{label} ' || strftime(period, '%m-%Y') AS reference FROM (
+  SELECT employer_id, period, account, type, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+  FROM {name}_legs GROUP BY employer_id, period, off, account, type) {having})"""
 
 
-NAME_KEYED_JOURNAL = _journal_sql(
-    f"{CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}",
-    "vj",
-    "'01-2411-01-01'",
+_VISION_EE_ACCOUNT = "'01-2411-01-01'"
+_VISION_ER_ACCOUNT = (
     "'01-' || CASE WHEN cobra_end_date IS NOT NULL THEN '1408' ELSE '7107' END || '-' || "
-    "coalesce(org_level_1_code, '0') || '-' || coalesce(org_level_2_code, '0')",
-    "Vision",
-    True,
+    "coalesce(org_level_1_code, '0') || '-' || coalesce(org_level_2_code, '0')"
 )
+_MEDICAL_EE_ACCOUNT = "'01-' || ee_gl || '-01-01'"
+_MEDICAL_ER_ACCOUNT = "'01-' || er_gl || '-' || coalesce(org_level_1_code, '0') || '-' || coalesce(org_level_2_code, '0')"
+
+CTE_VISION_JOURNAL = _journal_cte("jv", "vj", _VISION_EE_ACCOUNT, _VISION_ER_ACCOUNT, "Vision", True)
 
-NAME_KEYED_ENROLLMENT_AUDIT = f"""
-WITH {CTE_CLEAN}, {CTE_VISION_LINES},
-cur AS (SELECT * FROM vr WHERE activity = 'Activity'),
-per AS (SELECT DISTINCT employer_id, period FROM cur),
-x AS (
-  SELECT n.employer_id, per.period, n.employee_number, e.employee_name, n.benefit_long, n.benefit_option,
+NAME_KEYED_JOURNAL = f"WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}, {CTE_VISION_JOURNAL} SELECT * FROM jv"
+
+CTE_VISION_ENROLLMENT = """
+vcur AS (SELECT * FROM vr WHERE activity = 'Activity'),
+vper AS (SELECT DISTINCT employer_id, period FROM vcur),
+evx AS (
+  SELECT n.employer_id, vper.period, n.employee_number, e.employee_name, n.benefit_long, n.benefit_option,
     l.contract_type
   FROM (SELECT * FROM cen WHERE benefit_code = 'VIS01') n
-  JOIN per ON per.employer_id = n.employer_id
-  LEFT JOIN cur l ON l.employer_id = n.employer_id AND l.period = per.period AND l.employee_number = n.employee_number
-  LEFT JOIN ce e ON e.employer_id = n.employer_id AND e.employee_number = n.employee_number)
-SELECT *, CASE WHEN benefit_option = contract_type THEN 'Good' ELSE 'Issue - Bill Option does not match Core' END AS audit,
+  JOIN vper ON vper.employer_id = n.employer_id
+  LEFT JOIN vcur l ON l.employer_id = n.employer_id AND l.period = vper.period AND l.employee_number = n.employee_number
+  LEFT JOIN ce e ON e.employer_id = n.employer_id AND e.employee_number = n.employee_number),
+ev AS (SELECT *,
+  CASE WHEN benefit_option = contract_type THEN 'Good' ELSE 'Issue - Bill Option does not match Core' END AS audit,
   CASE WHEN benefit_option = contract_type THEN '' ELSE 'Replace this text with Comments on issue' END AS comments
-FROM x
-"""
+  FROM evx)"""
+
+NAME_KEYED_ENROLLMENT_AUDIT = f"WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_ENROLLMENT} SELECT * FROM ev"
 
 PAYROLL_VARIANCE = f"""
 WITH {CTE_CLEAN}, {CTE_VISION_LINES}
@@ -389,30 +390,26 @@ ID_KEYED_BALANCE_CHECK = NAME_KEYED_BALANCE_CHECK.replace(
     f"{CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}", f"{CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}"
 ).replace("FROM vj", "FROM mj")
 
-ID_KEYED_JOURNAL = _journal_sql(
-    f"{CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}",
-    "mj",
-    "'01-' || ee_gl || '-01-01'",
-    "'01-' || er_gl || '-' || coalesce(org_level_1_code, '0') || '-' || coalesce(org_level_2_code, '0')",
-    "Medical",
-    False,
-)
+CTE_MEDICAL_JOURNAL = _journal_cte("jm", "mj", _MEDICAL_EE_ACCOUNT, _MEDICAL_ER_ACCOUNT, "Medical", False)
+
+ID_KEYED_JOURNAL = f"WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}, {CTE_MEDICAL_JOURNAL} SELECT * FROM jm"
 
-ID_KEYED_ENROLLMENT_AUDIT = f"""
-WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES},
-cur AS (SELECT * FROM ml WHERE NOT retro),
-per AS (SELECT DISTINCT employer_id, period FROM cur),
-x AS (
-  SELECT n.employer_id, per.period, n.employee_number, e.employee_name, n.benefit_long, n.benefit_option,
+CTE_MEDICAL_ENROLLMENT = """
+mcur AS (SELECT * FROM ml WHERE NOT retro),
+mper AS (SELECT DISTINCT employer_id, period FROM mcur),
+emx AS (
+  SELECT n.employer_id, mper.period, n.employee_number, e.employee_name, n.benefit_long, n.benefit_option,
     l.contract_type, l.contract_size, l.coverage_month
   FROM (SELECT * FROM cen WHERE benefit_code = 'MED02') n
-  JOIN per ON per.employer_id = n.employer_id
-  LEFT JOIN cur l ON l.employer_id = n.employer_id AND l.period = per.period AND l.ssn = n.ssn
-  LEFT JOIN ce e ON e.employer_id = n.employer_id AND e.ssn = n.ssn)
-SELECT *, CASE WHEN benefit_option = contract_type THEN 'Good' ELSE 'Issue - Bill Option does not match Core' END AS audit,
+  JOIN mper ON mper.employer_id = n.employer_id
+  LEFT JOIN mcur l ON l.employer_id = n.employer_id AND l.period = mper.period AND l.ssn = n.ssn
+  LEFT JOIN ce e ON e.employer_id = n.employer_id AND e.ssn = n.ssn),
+em AS (SELECT *,
+  CASE WHEN benefit_option = contract_type THEN 'Good' ELSE 'Issue - Bill Option does not match Core' END AS audit,
   CASE WHEN benefit_option = contract_type THEN '' ELSE 'Replace this text with Comments on issue' END AS comments
-FROM x
-"""
+  FROM emx)"""
+
+ID_KEYED_ENROLLMENT_AUDIT = f"WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_ENROLLMENT} SELECT * FROM em"
 
 _COVERAGES = [
     ("life", "LIFE"), ("ad_d", "AD+D"), ("ltd", "LTD"), ("v_life", "V LIFE"), ("v_ad_d", "V AD+D"),
@@ -480,15 +477,17 @@ CTE_COVERAGE_PAYROLL = f"""
 lp AS (SELECT employer_id, period, employee_number, ssn, benefit_code, {_CODE_MAP} AS coverage,
   employee_amount, employer_amount, payroll_total FROM cd WHERE {_CODE_MAP} IS NOT NULL)"""
 
-COVERAGE_AUDIT = f"""
-WITH {CTE_CLEAN}, {CTE_SECTIONS}, {CTE_COVERAGE_LINES}, {CTE_COVERAGE_PAYROLL}
-SELECT coalesce(p.employer_id, l.employer_id) AS employer_id, coalesce(p.period, l.period) AS period, l.name,
+CTE_COVERAGE_AUDIT = f"""
+ca AS (SELECT coalesce(p.employer_id, l.employer_id) AS employer_id, coalesce(p.period, l.period) AS period, l.name,
   coalesce(p.employee_number, l.employee_number) AS employee_number, coalesce(p.ssn, l.ssn) AS ssn, p.benefit_code,
   coalesce(p.coverage, l.coverage) AS coverage, p.employee_amount, p.employer_amount, p.payroll_total, l.invoice_sum,
   {_verdict('(l.invoice_sum - p.payroll_total)', '0.01')} AS audit
-FROM lp p FULL OUTER JOIN cl l ON p.employer_id = l.employer_id AND p.period = l.period
-  AND p.employee_number = l.employee_number AND p.coverage = l.coverage AND p.ssn = l.ssn
-"""
+  FROM lp p FULL OUTER JOIN cl l ON p.employer_id = l.employer_id AND p.period = l.period
+  AND p.employee_number = l.employee_number AND p.coverage = l.coverage AND p.ssn = l.ssn)"""
+
+CTE_LIFE = f"{CTE_SECTIONS}, {CTE_COVERAGE_LINES}, {CTE_COVERAGE_PAYROLL}, {CTE_COVERAGE_AUDIT}"
+
+COVERAGE_AUDIT = f"WITH {CTE_CLEAN}, {CTE_LIFE} SELECT * FROM ca"
 
 UNKNOWN_CERTIFICATES = f"""
 WITH {CTE_CLEAN}, {CTE_SECTIONS}
@@ -617,6 +616,308 @@ WHERE e.employment_status = 'Terminated' AND e.termination_date IS NOT NULL
 """
 
 
+CTE_BOTH = f"""{CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT},
+al AS (
+  SELECT 'vision' AS carrier, employer_id, period, employee_number, activity, cost, payroll_total, employment_status,
+    termination_date, org_level_1_code, org_level_2_code, ee_cost, er_cost, audit FROM vj
+  UNION ALL
+  SELECT 'medical', employer_id, period, employee_number, activity, cost, payroll_total, employment_status,
+    termination_date, org_level_1_code, org_level_2_code, ee_cost, er_cost, audit FROM mj)"""
+
+
+def _months(later: str, earlier: str) -> str:
+    return f"CAST((year({later}) * 12 + month({later})) - (year({earlier}) * 12 + month({earlier})) AS INTEGER)"
+
+
+def _money_sum(expr: str) -> str:
+    return f"CAST(coalesce(sum({expr}), 0) AS DECIMAL(18,2))"
+
+
+COBRA_BILLING = f"""
+WITH {CTE_BOTH}
+SELECT carrier, employer_id, period, employee_number, termination_date,
+  {_months('period', 'termination_date')} AS months_since, cost, ee_cost, er_cost, payroll_total IS NOT NULL AS deducted
+FROM al WHERE audit LIKE 'COBRA%'
+"""
+
+
+def _nearest(premiums: list[str]) -> str:
+    values = ", ".join(f"({p})" for p in premiums)
+    return (
+        f"(SELECT CAST(sgn * p AS DECIMAL(18,2)) FROM (VALUES {values}) v(p) "
+        f"ORDER BY abs(cost - sgn * p), sgn * p LIMIT 1)"
+    )
+
+
+OFF_CARD_LINES = f"""
+WITH {CTE_VISION_LINES}, {CTE_MEDICAL_LINES},
+o AS (
+  SELECT 'vision' AS carrier, employer_id, period, member_id AS member_key, activity, cost,
+    CASE WHEN cost < 0 THEN -1 ELSE 1 END AS sgn FROM vl
+  WHERE cost IS NOT NULL AND abs(cost) NOT IN ({', '.join(p for p, _, _ in _VISION_CARD)})
+  UNION ALL
+  SELECT 'medical', employer_id, period, ssn, activity, cost, CASE WHEN cost < 0 THEN -1 ELSE 1 END FROM ml
+  WHERE cost IS NOT NULL AND abs(cost) NOT IN ({', '.join(p for p, _, _ in _MEDICAL_CARD)})
+    AND NOT coalesce(account_name_detail = cobra_account_name, false)),
+n AS (SELECT *, CASE carrier WHEN 'vision' THEN {_nearest([p for p, _, _ in _VISION_CARD])}
+  ELSE {_nearest([p for p, _, _ in _MEDICAL_CARD])} END AS nearest_premium FROM o)
+SELECT carrier, employer_id, period, member_key, activity, cost, nearest_premium,
+  CAST(cost - nearest_premium AS DECIMAL(18,2)) AS difference FROM n
+"""
+
+RETRO_NET_BY_MEMBER = f"""
+WITH {CTE_VISION_LINES}, {CTE_MEDICAL_LINES},
+r AS (SELECT 'vision' AS carrier, employer_id, member_id AS member_key, period, cost FROM vl WHERE activity = 'Retroactivity'
+  UNION ALL SELECT 'medical', employer_id, ssn, period, cost FROM ml WHERE retro),
+g AS (SELECT carrier, employer_id, member_key, count(*) AS retro_lines,
+  {_money_sum('cost) FILTER (WHERE cost < 0')} AS credits, {_money_sum('cost) FILTER (WHERE cost > 0')} AS charges,
+  min(period) AS first_period, max(period) AS last_period FROM r GROUP BY carrier, employer_id, member_key)
+SELECT carrier, employer_id, member_key, retro_lines, credits, charges, CAST(credits + charges AS DECIMAL(18,2)) AS net,
+  first_period, last_period FROM g
+"""
+
+ENROLLED_NOT_BILLED = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_MEDICAL_LINES},
+vc AS (SELECT * FROM vr WHERE activity = 'Activity'), mc AS (SELECT * FROM ml WHERE NOT retro)
+SELECT 'vision' AS carrier, n.employer_id, p.period, n.employee_number, n.ssn, n.benefit_option
+FROM cen n JOIN (SELECT DISTINCT employer_id, period FROM vc) p ON p.employer_id = n.employer_id
+WHERE n.benefit_code = 'VIS01' AND NOT EXISTS (SELECT 1 FROM vc l WHERE l.employer_id = n.employer_id
+  AND l.period = p.period AND l.employee_number = n.employee_number)
+UNION ALL
+SELECT 'medical', n.employer_id, p.period, n.employee_number, n.ssn, n.benefit_option
+FROM cen n JOIN (SELECT DISTINCT employer_id, period FROM mc) p ON p.employer_id = n.employer_id
+WHERE n.benefit_code = 'MED02' AND NOT EXISTS (SELECT 1 FROM mc l WHERE l.employer_id = n.employer_id
+  AND l.period = p.period AND l.ssn = n.ssn)
+"""
+
+BILLED_NOT_ENROLLED = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_MEDICAL_LINES}
+SELECT 'vision' AS carrier, employer_id, period, employee_number AS member_key, subscriber_name AS name, contract_type, cost
+FROM vr l WHERE activity = 'Activity' AND NOT EXISTS (SELECT 1 FROM cen c WHERE c.benefit_code = 'VIS01'
+  AND c.employer_id = l.employer_id AND c.employee_number = l.employee_number)
+UNION ALL
+SELECT 'medical', employer_id, period, ssn, subscriber_full_name, contract_type, cost
+FROM ml l WHERE NOT retro AND NOT EXISTS (SELECT 1 FROM cen c WHERE c.benefit_code = 'MED02'
+  AND c.employer_id = l.employer_id AND c.ssn = l.ssn)
+"""
+
+DEDUCTED_NOT_BILLED = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_MEDICAL_LINES}
+SELECT 'vision' AS carrier, employer_id, period, employee_number, ssn, payroll_total FROM cd d
+WHERE benefit_code = 'VIS01' AND NOT EXISTS (SELECT 1 FROM vr l WHERE l.activity = 'Activity'
+  AND l.employer_id = d.employer_id AND l.period = d.period AND l.employee_number = d.employee_number)
+UNION ALL
+SELECT 'medical', employer_id, period, employee_number, ssn, payroll_total FROM cd d
+WHERE benefit_code = 'MED02' AND NOT EXISTS (SELECT 1 FROM ml l WHERE NOT l.retro
+  AND l.employer_id = d.employer_id AND l.period = d.period AND l.ssn = d.ssn)
+"""
+
+ANNUAL_EMPLOYER_COST = f"""
+WITH {CTE_BOTH}
+SELECT carrier, employer_id, employee_number, CAST(year(period) AS INTEGER) AS year, count(*) AS lines,
+  {_money_sum('ee_cost')} AS ee_total, {_money_sum('er_cost')} AS er_total
+FROM al GROUP BY carrier, employer_id, employee_number, year(period)
+"""
+
+CTE_JOURNALS = f"""{CTE_BOTH}, {CTE_VISION_JOURNAL}, {CTE_MEDICAL_JOURNAL},
+jall AS (SELECT 'vision' AS carrier, * FROM jv UNION ALL SELECT 'medical', * FROM jm)"""
+
+GL_TRIAL_BALANCE = f"""
+WITH {CTE_JOURNALS},
+g AS (SELECT employer_id, account, {_money_sum("amount) FILTER (WHERE type = 'D'")} AS debits,
+  {_money_sum("amount) FILTER (WHERE type = 'C'")} AS credits, count(DISTINCT period) AS periods
+  FROM jall GROUP BY employer_id, account)
+SELECT employer_id, account, debits, credits, CAST(debits - credits AS DECIMAL(18,2)) AS net, periods FROM g
+"""
+
+JOURNAL_LEGS = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT},
+legs AS (
+  SELECT 'vision' AS carrier, employer_id, period, employee_number, 'EE' AS leg, {_VISION_EE_ACCOUNT} AS account,
+    coalesce(ee_cost, 0) AS s FROM vj
+  UNION ALL SELECT 'vision', employer_id, period, employee_number, 'ER', {_VISION_ER_ACCOUNT}, coalesce(er_cost, 0) FROM vj
+  UNION ALL SELECT 'medical', employer_id, period, employee_number, 'EE', {_MEDICAL_EE_ACCOUNT}, coalesce(ee_cost, 0) FROM mj
+  UNION ALL SELECT 'medical', employer_id, period, employee_number, 'ER', {_MEDICAL_ER_ACCOUNT}, coalesce(er_cost, 0) FROM mj)
+SELECT carrier, employer_id, period, employee_number, leg, account, CASE WHEN s > 0 THEN 'D' ELSE 'C' END AS type,
+  CAST(abs(s) AS DECIMAL(18,2)) AS amount FROM legs
+"""
+
+ORG_COST_ALLOCATION = f"""
+WITH {CTE_BOTH}
+SELECT carrier, employer_id, period, org_level_1_code, org_level_2_code, count(*) AS lines,
+  {_money_sum('ee_cost')} AS ee_total, {_money_sum('er_cost')} AS er_total
+FROM al GROUP BY carrier, employer_id, period, org_level_1_code, org_level_2_code
+"""
+
+TIER_CHANGES = f"""
+WITH {CTE_VISION_LINES}, {CTE_MEDICAL_LINES},
+c AS (SELECT 'vision' AS carrier, employer_id, member_id AS member_key, period, contract_type FROM vl WHERE activity = 'Activity'
+  UNION ALL SELECT 'medical', employer_id, ssn, period, contract_type FROM ml WHERE NOT retro),
+t AS (SELECT carrier, employer_id, member_key, period, min(contract_type) AS tier FROM c
+  WHERE member_key IS NOT NULL AND contract_type IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, lag(period) OVER (PARTITION BY carrier, employer_id, member_key ORDER BY period) AS previous_period,
+  lag(tier) OVER (PARTITION BY carrier, employer_id, member_key ORDER BY period) AS previous_tier FROM t)
+SELECT * FROM w WHERE previous_tier IS NOT NULL AND tier <> previous_tier
+"""
+
+DUPLICATE_BILL_LINES = f"""
+WITH {CTE_VISION_LINES}, {CTE_MEDICAL_LINES},
+gv AS (SELECT employer_id, period, member_id AS member_key, cost, count(*) AS k
+  FROM vl WHERE activity = 'Activity' GROUP BY employer_id, period, member_id, subscriber_name, contract_type, cost,
+  cobra_end_date, reason_code, activity),
+gm AS (SELECT employer_id, period, ssn AS member_key, cost, count(*) AS k
+  FROM ml WHERE NOT retro GROUP BY employer_id, period, ssn, subscriber_full_name, account_name_detail, coverage_month,
+  contract_type, contract_size, activity, cost, retro, ee_gl, er_gl),
+g AS (SELECT 'vision' AS carrier, * FROM gv UNION ALL SELECT 'medical', * FROM gm)
+SELECT carrier, employer_id, period, member_key, sum(k) AS lines, sum(k) - count(*) AS identical,
+  CAST(sum(cost * k) AS DECIMAL(18,2)) AS cost_sum
+FROM g GROUP BY carrier, employer_id, period, member_key HAVING sum(k) >= 2
+"""
+
+CONTROL_TOTALS = f"""
+WITH {CTE_BOTH}, {CTE_LIFE}
+SELECT carrier, employer_id, period, count(*) AS lines, count(*) FILTER (WHERE activity = 'Retroactivity') AS retro_lines,
+  {_money_sum('cost')} AS bill_total, {_money_sum('ee_cost')} AS ee_total, {_money_sum('er_cost')} AS er_total
+FROM al GROUP BY carrier, employer_id, period
+UNION ALL
+SELECT 'life', employer_id, period, count(*), 0, {_money_sum('invoice_sum')}, NULL, NULL FROM cl GROUP BY employer_id, period
+"""
+
+_CLASS = (
+    "CASE WHEN audit = 'Retro - Okay' THEN 'retro' WHEN audit LIKE 'COBRA%' THEN 'cobra' "
+    "WHEN audit LIKE 'Termed%' THEN 'termed' WHEN audit = 'Good' THEN 'good' "
+    "WHEN audit LIKE 'Issue - Billed%' THEN 'billed_more' WHEN audit LIKE 'Issue - Bill $%' THEN 'billed_less' "
+    "WHEN audit = 'Issue - No Payroll Deduction' THEN 'no_deduction' END"
+)
+
+VERDICT_SUMMARY = f"""
+WITH {CTE_BOTH}, {CTE_LIFE},
+r AS (SELECT carrier, employer_id, period, audit, cost, payroll_total FROM al
+  UNION ALL SELECT 'life', employer_id, period, audit, invoice_sum, payroll_total FROM ca)
+SELECT carrier, employer_id, period, {_CLASS} AS verdict_class, count(*) AS row_count, {_money_sum('cost')} AS billed,
+  {_money_sum('cost - payroll_total')} AS variance
+FROM r GROUP BY carrier, employer_id, period, verdict_class
+"""
+
+TIER_MISMATCH_BY_EMPLOYER = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_MEDICAL_LINES}, {CTE_VISION_ENROLLMENT}, {CTE_MEDICAL_ENROLLMENT},
+r AS (SELECT 'vision' AS carrier, employer_id, period, contract_type, audit FROM ev
+  UNION ALL SELECT 'medical', employer_id, period, contract_type, audit FROM em),
+g AS (SELECT carrier, employer_id, period, count(*) AS enrolled, count(*) FILTER (WHERE audit <> 'Good') AS mismatched,
+  count(*) FILTER (WHERE contract_type IS NULL) AS unbilled FROM r GROUP BY ALL)
+SELECT *, CAST(mismatched AS DOUBLE) / enrolled AS mismatch_share FROM g
+"""
+
+TERMINATED_STILL_BILLED = f"""
+WITH {CTE_BOTH}
+SELECT carrier, employer_id, period, employee_number, termination_date, cost,
+  {_months('period', 'termination_date')} AS months_after
+FROM al WHERE activity IS DISTINCT FROM 'Retroactivity' AND employment_status = 'Terminated'
+  AND termination_date IS NOT NULL AND period > date_trunc('month', termination_date) AND audit NOT LIKE 'COBRA%'
+"""
+
+MEDICAL_RETRO_LAG = f"""
+WITH {CTE_MEDICAL_LINES},
+r AS (SELECT employer_id, cost, CASE WHEN regexp_full_match(coverage_month, '(0[1-9]|1[0-2])/[0-9]{{4}}') THEN
+  CAST((year(period) * 12 + month(period)) - (CAST(substr(coverage_month, 4, 4) AS INTEGER) * 12
+    + CAST(substr(coverage_month, 1, 2) AS INTEGER)) AS INTEGER) END AS lag FROM ml WHERE retro)
+SELECT employer_id, lag, count(*) AS lines, {_money_sum('cost) FILTER (WHERE cost < 0')} AS credits,
+  {_money_sum('cost) FILTER (WHERE cost > 0')} AS charges FROM r GROUP BY employer_id, lag
+"""
+
+COBRA_TEST_CONFLICTS = f"""
+WITH {CTE_MEDICAL_LINES},
+t AS (SELECT employer_id, period, ssn, account_name_detail, activity, cost, ee_gl = '1405' AS routed,
+  coalesce(account_name_detail = cobra_account_name, false) AS split,
+  coalesce(account_name_detail LIKE '%COBRA%', false) AS verdict FROM ml)
+SELECT * FROM t WHERE NOT (routed = split AND split = verdict)
+"""
+
+NAME_KEYED_RECONCILIATION = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}, {CTE_VISION_JOURNAL}, {CTE_VISION_ENROLLMENT},
+s AS (SELECT employer_id, period, count(*) AS lines, count(*) FILTER (WHERE audit LIKE '%Issue%') AS issue_lines,
+  {_money_sum('cost')} AS bill_total, CAST(coalesce(sum(ee_cost), 0) + coalesce(sum(er_cost), 0) AS DECIMAL(18,2)) AS share_total
+  FROM vj GROUP BY employer_id, period),
+u AS (SELECT employer_id, period, count(*) AS unmatched_names FROM
+  (SELECT DISTINCT employer_id, period, subscriber_name FROM vr WHERE employee_number IS NULL) GROUP BY ALL),
+e AS (SELECT employer_id, period, count(*) AS enrollment_issues FROM ev WHERE audit <> 'Good' GROUP BY ALL),
+j AS (SELECT employer_id, period, count(*) AS journal_rows FROM jv GROUP BY ALL)
+SELECT s.employer_id, s.period, lines, issue_lines, bill_total, share_total,
+  CASE WHEN bill_total = share_total THEN 'In Balance, Bill = $' || {_two('bill_total')}
+  ELSE 'Out of balance by $' || {_two('bill_total - share_total')} END AS balance,
+  coalesce(unmatched_names, 0) AS unmatched_names, coalesce(enrollment_issues, 0) AS enrollment_issues,
+  coalesce(journal_rows, 0) AS journal_rows
+FROM s LEFT JOIN u USING (employer_id, period) LEFT JOIN e USING (employer_id, period) LEFT JOIN j USING (employer_id, period)
+"""
+
+ID_KEYED_RECONCILIATION = f"""
+WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}, {CTE_MEDICAL_JOURNAL}, {CTE_MEDICAL_ENROLLMENT},
+s AS (SELECT employer_id, period, count(*) AS lines, count(*) FILTER (WHERE audit LIKE '%Issue%') AS issue_lines,
+  {_money_sum('cost')} AS bill_total, CAST(coalesce(sum(ee_cost), 0) + coalesce(sum(er_cost), 0) AS DECIMAL(18,2)) AS share_total
+  FROM mj GROUP BY employer_id, period),
+e AS (SELECT employer_id, period, count(*) AS enrollment_issues FROM em WHERE audit <> 'Good' GROUP BY ALL),
+j AS (SELECT employer_id, period, count(*) AS journal_rows FROM jm GROUP BY ALL)
+SELECT s.employer_id, s.period, lines, issue_lines, bill_total, share_total,
+  CASE WHEN bill_total = share_total THEN 'In Balance, Bill = $' || {_two('bill_total')}
+  ELSE 'Out of balance by $' || {_two('bill_total - share_total')} END AS balance,
+  coalesce(enrollment_issues, 0) AS enrollment_issues, coalesce(journal_rows, 0) AS journal_rows
+FROM s LEFT JOIN e USING (employer_id, period) LEFT JOIN j USING (employer_id, period)
+"""
+
+_ADJUSTMENT_LINES = CTE_COVERAGE_LINES.replace("known AS", "aknown AS").replace("cl AS (", "al_adj AS (").replace(
+    "s.section = 'current'", "s.section = 'adjustment'").replace("FROM known", "FROM aknown")
+
+COVERAGE_RECONCILIATION = f"""
+WITH {CTE_CLEAN}, {CTE_LIFE}, {_ADJUSTMENT_LINES},
+st AS (SELECT DISTINCT employer_id, period FROM coverage_sheets),
+l AS (SELECT employer_id, period, count(*) AS lines FROM cl GROUP BY ALL),
+a AS (SELECT employer_id, period, count(*) AS audit_rows, count(*) FILTER (WHERE audit = 'Good') AS good,
+  count(*) FILTER (WHERE audit LIKE 'Issue - Billed%') AS billed_more,
+  count(*) FILTER (WHERE audit LIKE 'Issue - Bill $%') AS billed_less,
+  count(*) FILTER (WHERE audit = 'Issue - No Payroll Deduction') AS no_deduction,
+  count(*) FILTER (WHERE invoice_sum IS NULL) AS payroll_only FROM ca GROUP BY ALL),
+d AS (SELECT employer_id, period, count(*) AS adjustment_lines FROM al_adj GROUP BY ALL)
+SELECT st.employer_id, st.period, coalesce(lines, 0) AS lines, coalesce(audit_rows, 0) AS audit_rows,
+  coalesce(good, 0) AS good, coalesce(billed_more, 0) AS billed_more, coalesce(billed_less, 0) AS billed_less,
+  coalesce(no_deduction, 0) AS no_deduction, coalesce(payroll_only, 0) AS payroll_only,
+  coalesce(adjustment_lines, 0) AS adjustment_lines
+FROM st LEFT JOIN l USING (employer_id, period) LEFT JOIN a USING (employer_id, period)
+  LEFT JOIN d USING (employer_id, period)
+"""
+
+WRITE_JOURNAL_FILES = f"""
+WITH {CTE_JOURNALS}
+SELECT carrier, employer_id, period, count(*) AS row_count, {_money_sum('amount')} AS amount_total
+FROM jall GROUP BY carrier, employer_id, period
+"""
+
+WRITE_REPORTS = f"""
+WITH {CTE_JOURNALS}, {CTE_VISION_ENROLLMENT}, {CTE_MEDICAL_ENROLLMENT}, {CTE_LIFE},
+r AS (
+  SELECT 'bill_audit' AS report, 'vision' AS carrier, period FROM vj
+  UNION ALL SELECT 'bill_audit', 'vision', period FROM vj GROUP BY employer_id, period
+  UNION ALL SELECT 'bill_audit', 'medical', period FROM mj
+  UNION ALL SELECT 'bill_audit', 'medical', period FROM mj GROUP BY employer_id, period
+  UNION ALL SELECT 'enrollment_audit', 'vision', period FROM ev
+  UNION ALL SELECT 'enrollment_audit', 'medical', period FROM em
+  UNION ALL SELECT 'journal', carrier, period FROM jall
+  UNION ALL SELECT 'coverage_lines', 'life', period FROM cl
+  UNION ALL SELECT 'coverage_audit', 'life', period FROM ca)
+SELECT report, carrier, period, count(*) AS row_count FROM r GROUP BY ALL
+"""
+
+BILL_AUDIT_STREAM = ID_KEYED_BILL_AUDIT[: ID_KEYED_BILL_AUDIT.index("UNION ALL\nSELECT employer_id, period, NULL")]
+
+PAYROLL_INGEST_STREAM = f"""
+SELECT {_nt('source_file')} AS source_file, employer_id, period, check_date,
+  {_strip(_nt('employee_number'))} AS employee_number, replace({_nt('ssn')}, ' ', '') AS ssn,
+  {_nt('benefit_code')} AS benefit_code, {_cents('employee_amount')} AS employee_amount,
+  {_cents('employer_amount')} AS employer_amount, {_cents('payroll_total')} AS payroll_total, loaded_at
+FROM deductions
+"""
+
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL of every report that has one, by report name."""
     return {
@@ -656,4 +957,29 @@ def all_reference_sql() -> dict[str, str]:
         "unmatched_retro_lines": UNMATCHED_RETRO_LINES,
         "ambiguous_crosswalk_names": AMBIGUOUS_CROSSWALK_NAMES,
         "termed_still_deducted": TERMED_STILL_DEDUCTED,
+        "cobra_billing": COBRA_BILLING,
+        "off_card_lines": OFF_CARD_LINES,
+        "retro_net_by_member": RETRO_NET_BY_MEMBER,
+        "enrolled_not_billed": ENROLLED_NOT_BILLED,
+        "billed_not_enrolled": BILLED_NOT_ENROLLED,
+        "deducted_not_billed": DEDUCTED_NOT_BILLED,
+        "annual_employer_cost": ANNUAL_EMPLOYER_COST,
+        "gl_trial_balance": GL_TRIAL_BALANCE,
+        "journal_legs": JOURNAL_LEGS,
+        "org_cost_allocation": ORG_COST_ALLOCATION,
+        "tier_changes": TIER_CHANGES,
+        "duplicate_bill_lines": DUPLICATE_BILL_LINES,
+        "control_totals": CONTROL_TOTALS,
+        "verdict_summary": VERDICT_SUMMARY,
+        "tier_mismatch_by_employer": TIER_MISMATCH_BY_EMPLOYER,
+        "terminated_still_billed": TERMINATED_STILL_BILLED,
+        "medical_retro_lag": MEDICAL_RETRO_LAG,
+        "cobra_test_conflicts": COBRA_TEST_CONFLICTS,
+        "name_keyed_reconciliation": NAME_KEYED_RECONCILIATION,
+        "id_keyed_reconciliation": ID_KEYED_RECONCILIATION,
+        "coverage_reconciliation": COVERAGE_RECONCILIATION,
+        "write_journal_files": WRITE_JOURNAL_FILES,
+        "write_reports": WRITE_REPORTS,
+        "bill_audit_stream": BILL_AUDIT_STREAM,
+        "payroll_ingest_stream": PAYROLL_INGEST_STREAM,
     }
