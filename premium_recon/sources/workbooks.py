@@ -1,0 +1,171 @@
+"""Reading spreadsheet workbooks (xlsx) as Spark rows.
+
+Carrier bills and HR extracts arrive as workbooks. A workbook cannot be split,
+so the job scales by file count: the list of paths becomes a DataFrame, one
+partition per file, and ``mapInPandas`` decodes each file on an executor into
+``(source_file, sheet, sheet_no, row_no, cells)`` rows, every cell as text
+(numbers keep the text the workbook stores). From there the sheet rows are
+ordinary Spark data: :func:`sheet_table` names the columns from a header row
+and :func:`apply_schema` types them.
+
+Paths are passed explicitly because Spark's file listing skips files whose
+names start with ``_``, and extract files are often named that way.
+"""
+
+from __future__ import annotations
+
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from premium_recon.functions.text import null_tokens
+
+SHEET_ROWS = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("sheet", T.StringType()),
+        T.StructField("sheet_no", T.IntegerType()),
+        T.StructField("row_no", T.LongType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ]
+)
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n - 1
+
+
+def _open(path: str):
+    if "://" in path and not path.startswith("file://"):
+        from pyarrow import fs
+
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        return filesystem.open_input_file(inner)
+    return open(path.removeprefix("file://"), "rb")
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def decode_workbook(path: str, sheet: str | None = None) -> Iterator[tuple[str, int, int, list]]:
+    """Yield ``(sheet, sheet_no, row_no, cells)`` for every row of a workbook.
+
+    Shared and inline strings are resolved, skipped cells become None and
+    skipped rows are left out (their numbers stay free). ``sheet`` limits the
+    output to one sheet by name.
+    """
+    with _open(path) as raw, zipfile.ZipFile(raw) as book:
+        names = set(book.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels}
+        workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+        for sheet_no, node in enumerate(workbook.find("m:sheets", _NS)):
+            name = node.get("name")
+            if sheet is not None and name != sheet:
+                continue
+            target = targets[node.get(_REL)].lstrip("/")
+            member = target if target.startswith("xl/") else f"xl/{target}"
+            rows = ElementTree.fromstring(book.read(member)).find("m:sheetData", _NS)
+            for row in rows.findall("m:row", _NS):
+                values: dict[int, str | None] = {}
+                for cell in row.findall("m:c", _NS):
+                    col = _column_index(_CELL_REF.match(cell.get("r")).group(1))
+                    kind = cell.get("t")
+                    v = cell.find("m:v", _NS)
+                    if kind == "s" and v is not None:
+                        values[col] = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        values[col] = _text(cell)
+                    else:
+                        values[col] = v.text if v is not None else None
+                width = max(values) + 1 if values else 0
+                yield name, sheet_no, int(row.get("r")), [values.get(i) for i in range(width)]
+
+
+def scan_workbooks(spark: SparkSession, paths: Sequence[str], sheet: str | None = None) -> DataFrame:
+    """Decode workbooks into sheet rows, one Spark partition per file."""
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    files = files.repartition(max(1, len(paths)), "path")
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                out = [(path, s, n, r, c) for s, n, r, c in decode_workbook(path, sheet)]
+                if out:
+                    yield pd.DataFrame(out, columns=["source_file", "sheet", "sheet_no", "row_no", "cells"])
+
+    return files.mapInPandas(decode, SHEET_ROWS)
+
+
+def normalize_header(name: str | None) -> str | None:
+    """Column name from a header cell: every space becomes ``_``."""
+    return None if name is None else name.replace(" ", "_")
+
+
+def sheet_table(rows: DataFrame, header_row: int = 0, sheet_no: int = 0) -> DataFrame:
+    """Turn the rows of one sheet per file into a table named by its header row.
+
+    ``header_row`` is the zero-based sheet row of the header (row number
+    ``header_row + 1``); rows above it are skipped. Files whose headers differ
+    are combined by column name, absent columns null. Only the headers (one
+    small row per file) come to the driver.
+    """
+    picked = rows.where(F.col("sheet_no") == sheet_no)
+    header_no = header_row + 1
+    headers = picked.where(F.col("row_no") == header_no).select("source_file", "cells").distinct().collect()
+    by_header: dict[tuple, list[str]] = {}
+    for h in headers:
+        by_header.setdefault(tuple(h.cells), []).append(h.source_file)
+    body = picked.where(F.col("row_no") > header_no)
+    parts = []
+    for header, files in by_header.items():
+        cols = [
+            F.get(F.col("cells"), i).alias(normalize_header(name))
+            for i, name in enumerate(header)
+            if name is not None
+        ]
+        parts.append(body.where(F.col("source_file").isin(files)).select("source_file", "row_no", *cols))
+    if not parts:
+        return body.select("source_file", "row_no")
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out
+
+
+def apply_schema(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
+    """Read missing-value tokens as null and cast the text cells to ``schema``.
+
+    Identifier columns declared as strings stay text, keeping leading zeros.
+    With ``strict`` a cell that does not convert fails the job; otherwise it
+    becomes null.
+    """
+    df = null_tokens(df)
+    cols = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            cols.append(F.col(field.name))
+        else:
+            c = F.regexp_replace(F.col(field.name), r"[$,]", "")
+            cols.append((c.cast(field.dataType) if strict else c.try_cast(field.dataType)).alias(field.name))
+    return df.select(*cols)

@@ -1,0 +1,88 @@
+"""Workbooks written here with zipfile, decoded by the Spark job and matched to the tables.
+
+The member names and amounts are made up for the test.
+"""
+
+from __future__ import annotations
+
+import zipfile
+from decimal import Decimal
+
+from pyspark.sql import types as T
+
+from premium_recon.sources.workbooks import apply_schema, scan_workbooks, sheet_table
+
+
+def _col(i: int) -> str:
+    out = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        out = chr(ord("A") + r) + out
+    return out
+
+
+def write_xlsx(path, sheets: dict[str, list[list]]):
+    """A minimal workbook: shared strings for text, numbers as values, blank cells skipped."""
+    shared: list[str] = []
+    sheet_xml = []
+    for rows in sheets.values():
+        body = []
+        for r, row in enumerate(rows, start=1):
+            cells = []
+            for c, v in enumerate(row):
+                if v is None:
+                    continue
+                ref = f"{_col(c)}{r}"
+                if isinstance(v, str):
+                    if v not in shared:
+                        shared.append(v)
+                    cells.append(f'<c r="{ref}" t="s"><v>{shared.index(v)}</v></c>')
+                else:
+                    cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            if cells:
+                body.append(f'<row r="{r}">{"".join(cells)}</row>')
+        sheet_xml.append(
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+            f'<sheetData>{"".join(body)}</sheetData></worksheet>'
+        )
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    sheet_nodes = "".join(
+        f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets)
+    )
+    rels = "".join(
+        f'<Relationship Id="rId{i + 1}" Type="worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
+        for i in range(len(sheets))
+    )
+    strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f"<workbook {ns} {rel_ns}><sheets>{sheet_nodes}</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{strings}</sst>")
+        for i, xml in enumerate(sheet_xml):
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", xml)
+
+
+def test_decode_header_and_types_including_underscore_names(spark, tmp_path):
+    header = ["Employee Number", "SSN", "Payroll Total"]
+    a = tmp_path / "_payroll_a.xlsx"
+    b = tmp_path / "payroll_b.xlsx"
+    write_xlsx(a, {"Data": [["Payroll export"], header, ["000123", "900 00 0001", "$1,204.50"], [None, "NA", 4.5]]})
+    write_xlsx(b, {"Data": [["Payroll export"], header, ["000456", "900000002", 7]], "Other": [["x"]]})
+    rows = scan_workbooks(spark, [str(a), str(b)])
+    assert rows.where("sheet = 'Other'").count() == 1
+    table = sheet_table(rows, header_row=1)
+    schema = T.StructType([
+        T.StructField("Employee_Number", T.StringType()),
+        T.StructField("SSN", T.StringType()),
+        T.StructField("Payroll_Total", T.DecimalType(18, 2)),
+    ])
+    typed = apply_schema(table, schema)
+    got = sorted((r.Employee_Number or "", r.SSN, r.Payroll_Total) for r in typed.collect())
+    assert got == [
+        ("", None, Decimal("4.50")),
+        ("000123", "900 00 0001", Decimal("1204.50")),
+        ("000456", "900000002", Decimal("7.00")),
+    ]
