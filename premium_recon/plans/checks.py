@@ -518,3 +518,27 @@ def ambiguous_crosswalk_names(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("numbers") >= 2)
     )
 
+
+
+def tier_cost_split(spark: SparkSession, root: str) -> DataFrame:
+    """Billed premium and its EE and ER shares per carrier, employer, month and card tier.
+
+    The tier is the rate-card row the billed amount matched (null when off the
+    card), which is what the split actually used, not the label on the bill.
+    """
+    from premium_recon.functions.rules import card_lookup
+
+    v = vis.VisionRun(spark, root).audited()
+    m = med.MedicalRun(spark, root).audited()
+    v_tier, _, _ = card_lookup(F.col("cost"), VISION.card)
+    m_tier, _, _ = card_lookup(F.col("cost"), MEDICAL.card)
+    cols = ["employer_id", "period", "cost", "ee_cost", "er_cost"]
+    lines = with_carrier(v.select(*cols, v_tier.alias("card_tier")), VISION.carrier).unionByName(
+        with_carrier(m.select(*cols, m_tier.alias("card_tier")), MEDICAL.carrier)
+    )
+    return lines.groupBy("carrier", "employer_id", "period", "card_tier").agg(
+        F.count(F.lit(1)).alias("lines"),
+        money_sum(F.col("cost")).alias("billed"),
+        money_sum(F.col("ee_cost")).alias("ee_total"),
+        money_sum(F.col("er_cost")).alias("er_total"),
+    )

@@ -357,3 +357,25 @@ def unknown_bill_ssns(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("employer_id", "period", "ssn").agg(
         F.count(F.lit(1)).alias("lines"), money_sum(F.col("cost")).alias("cost_sum")
     )
+
+
+def medical_payroll_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Current medical lines against payroll (after the cent corrections), with variance and verdict."""
+    from premium_recon.functions.rules import variance_verdict
+
+    run = MedicalRun(spark, root)
+    current = run.lines().where(~F.col("retro"))
+    payroll = medical_payroll(run.deductions()).select("employer_id", "period", "ssn", "payroll_total")
+    df = lookup(current, payroll, ["employer_id", "period", "ssn"])
+    x = (F.col("cost") - F.col("payroll_total")).cast(MONEY)
+    return df.select(
+        "employer_id",
+        "period",
+        "ssn",
+        "subscriber_full_name",
+        "account_name_detail",
+        "cost",
+        "payroll_total",
+        x.alias("variance"),
+        variance_verdict(x, MEDICAL.tolerance).alias("verdict"),
+    )

@@ -918,6 +918,33 @@ FROM deductions
 
 
 
+MEDICAL_PAYROLL_VARIANCE = f"""
+WITH {CTE_CLEAN}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT}
+SELECT l.employer_id, l.period, l.ssn, l.subscriber_full_name, l.account_name_detail, l.cost, p.payroll_total,
+  CAST(l.cost - p.payroll_total AS DECIMAL(18,2)) AS variance, {_verdict('(l.cost - p.payroll_total)', '0.01')} AS verdict
+FROM ml l LEFT JOIN mp p ON p.employer_id = l.employer_id AND p.period = l.period AND p.ssn = l.ssn
+WHERE NOT l.retro
+"""
+
+_VISION_TIER_OF_COST = (
+    "CASE abs(cost) WHEN 5.92 THEN 'Employee Only' WHEN 10.66 THEN 'Employee + Child(ren)' "
+    "WHEN 10.08 THEN 'Employee + Spouse/DP' WHEN 16.00 THEN 'Employee + Family' END"
+)
+_MEDICAL_TIER_OF_COST = (
+    "CASE abs(cost) WHEN 794.64 THEN 'Employee Only' WHEN 1430.35 THEN 'Employee + Child(ren)' "
+    "WHEN 1748.21 THEN 'Employee + Spouse/DP' WHEN 2463.39 THEN 'Employee + Family' END"
+)
+
+TIER_COST_SPLIT = f"""
+WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT},
+t AS (SELECT 'vision' AS carrier, employer_id, period, {_VISION_TIER_OF_COST} AS card_tier, cost, ee_cost, er_cost FROM vj
+  UNION ALL SELECT 'medical', employer_id, period, {_MEDICAL_TIER_OF_COST}, cost, ee_cost, er_cost FROM mj)
+SELECT carrier, employer_id, period, card_tier, count(*) AS lines, {_money_sum('cost')} AS billed,
+  {_money_sum('ee_cost')} AS ee_total, {_money_sum('er_cost')} AS er_total
+FROM t GROUP BY carrier, employer_id, period, card_tier
+"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL of every report that has one, by report name."""
     return {
@@ -982,4 +1009,6 @@ def all_reference_sql() -> dict[str, str]:
         "write_reports": WRITE_REPORTS,
         "bill_audit_stream": BILL_AUDIT_STREAM,
         "payroll_ingest_stream": PAYROLL_INGEST_STREAM,
+        "medical_payroll_variance": MEDICAL_PAYROLL_VARIANCE,
+        "tier_cost_split": TIER_COST_SPLIT,
     }
