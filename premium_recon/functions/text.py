@@ -42,21 +42,34 @@ NULL_TOKENS = (
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _token_list(tokens: Iterable[str]) -> str:
+    return "(" + ", ".join(_sql_string(t) for t in tokens) + ")"
+
+
 def null_token(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """The value, or null when it is exactly one of the missing-value tokens."""
     return F.when(~c.isin(list(tokens)), c)
 
 
 def null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Apply :func:`null_token` to every string column of ``df``."""
-    tokens = list(tokens)
-    cols = [
-        null_token(F.col(f.name), tokens).alias(f.name)
-        if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
+    """Apply :func:`null_token` to every string column of ``df``.
+
+    The projection is built as one list of SQL expressions, which keeps
+    building it cheap on the driver even for wide tables.
+    """
+    in_list = _token_list(tokens)
+    exprs = []
+    for f in df.schema.fields:
+        name = "`" + f.name.replace("`", "``") + "`"
+        if isinstance(f.dataType, T.StringType):
+            exprs.append(f"CASE WHEN {name} IN {in_list} THEN NULL ELSE {name} END AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def strip_text(c: Column) -> Column:

@@ -18,7 +18,7 @@ from premium_recon.plans import medical as med
 from premium_recon.plans import vision as vis
 from premium_recon.plans.life import LifeRun
 from premium_recon.profiles import MEDICAL, VISION
-from premium_recon.sources.tables import Tables
+from premium_recon.sources.tables import Tables, tables_for
 
 COMMON_LINE_COLUMNS = (
     "employer_id",
@@ -44,6 +44,7 @@ def with_carrier(df: DataFrame, carrier: str) -> DataFrame:
 
 def audited_lines(spark: SparkSession, root: str) -> DataFrame:
     """Audited vision and medical lines (no footers) in one layout with a carrier."""
+    root = tables_for(spark, root)
     v = vis.VisionRun(spark, root).audited().select(*COMMON_LINE_COLUMNS)
     m = med.MedicalRun(spark, root).audited().select(*COMMON_LINE_COLUMNS)
     return with_carrier(v, VISION.carrier).unionByName(with_carrier(m, MEDICAL.carrier))
@@ -51,6 +52,7 @@ def audited_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def journals(spark: SparkSession, root: str) -> DataFrame:
     """Both carriers' journals with a carrier column."""
+    root = tables_for(spark, root)
     v = vis.journal_from(vis.VisionRun(spark, root).audited())
     m = med.journal_from(med.MedicalRun(spark, root).audited())
     return with_carrier(v, VISION.carrier).unionByName(with_carrier(m, MEDICAL.carrier))
@@ -70,6 +72,7 @@ def _months_between(later: Column, earlier: Column) -> Column:
 
 def cobra_billing(spark: SparkSession, root: str) -> DataFrame:
     """COBRA continuation lines with months since termination and whether payroll deducts."""
+    root = tables_for(spark, root)
     df = audited_lines(spark, root).where(F.col("audit").startswith("COBRA"))
     return df.select(
         "carrier",
@@ -97,6 +100,7 @@ def _nearest_premium(cost: Column, premiums: list) -> Column:
 
 def off_card_lines(spark: SparkSession, root: str) -> DataFrame:
     """Bill lines whose amount matches no card premium, charged wholly to the employer."""
+    root = tables_for(spark, root)
     from premium_recon.functions.rules import card_lookup
 
     v = vis.VisionRun(spark, root).lines()
@@ -128,6 +132,7 @@ def off_card_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def retro_net_by_member(spark: SparkSession, root: str) -> DataFrame:
     """Net retro charges and credits per member over all invoices, both carriers."""
+    root = tables_for(spark, root)
     v = vis.VisionRun(spark, root).lines().where(F.col("activity") == F.lit(vis.RETRO)).select(
         F.lit(VISION.carrier).alias("carrier"), "employer_id", F.col("member_id").alias("member_key"), "period", "cost"
     )
@@ -162,6 +167,7 @@ def retro_net_by_member(spark: SparkSession, root: str) -> DataFrame:
 
 def enrolled_not_billed(spark: SparkSession, root: str) -> DataFrame:
     """Census elections with no current bill line in a month the employer was billed."""
+    root = tables_for(spark, root)
     census = vis.VisionRun(spark, root).census()
     out = []
     for carrier, code, key, current in (
@@ -185,6 +191,7 @@ def enrolled_not_billed(spark: SparkSession, root: str) -> DataFrame:
 
 def billed_not_enrolled(spark: SparkSession, root: str) -> DataFrame:
     """Current bill lines of people with no census election for that benefit."""
+    root = tables_for(spark, root)
     census = vis.VisionRun(spark, root).census()
     v = _current_vision(spark, root)
     v_missing = keep_unmatched(
@@ -206,6 +213,7 @@ def billed_not_enrolled(spark: SparkSession, root: str) -> DataFrame:
 
 def deducted_not_billed(spark: SparkSession, root: str) -> DataFrame:
     """Payroll deductions with no current bill line in the same month."""
+    root = tables_for(spark, root)
     deductions = vis.VisionRun(spark, root).deductions()
     out = []
     for carrier, code, key, current in (
@@ -222,6 +230,7 @@ def deducted_not_billed(spark: SparkSession, root: str) -> DataFrame:
 
 def annual_employer_cost(spark: SparkSession, root: str) -> DataFrame:
     """Employee and employer cost per employee and calendar year, per carrier."""
+    root = tables_for(spark, root)
     df = audited_lines(spark, root)
     return df.groupBy("carrier", "employer_id", "employee_number", F.year("period").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -232,6 +241,7 @@ def annual_employer_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def gl_trial_balance(spark: SparkSession, root: str) -> DataFrame:
     """Debit and credit totals per ledger account over all periods, both carriers."""
+    root = tables_for(spark, root)
     df = journals(spark, root)
     debits = money_sum(F.when(F.col("type") == "D", F.col("amount")))
     credits = money_sum(F.when(F.col("type") == "C", F.col("amount")))
@@ -247,6 +257,7 @@ def gl_trial_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def journal_legs(spark: SparkSession, root: str) -> DataFrame:
     """The EE and ER ledger leg of every bill line, for drill-down."""
+    root = tables_for(spark, root)
     v = vis.legs_from(vis.VisionRun(spark, root).audited())
     m = med.legs_from(med.MedicalRun(spark, root).audited())
     cols = ["employer_id", "period", "employee_number", "leg", "account", "type", "amount"]
@@ -255,6 +266,7 @@ def journal_legs(spark: SparkSession, root: str) -> DataFrame:
 
 def org_cost_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Benefit cost per organisation unit, carrier and month."""
+    root = tables_for(spark, root)
     df = audited_lines(spark, root)
     return df.groupBy("carrier", "employer_id", "period", "org_level_1_code", "org_level_2_code").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -265,6 +277,7 @@ def org_cost_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_changes(spark: SparkSession, root: str) -> DataFrame:
     """Members whose billed tier changed from one billed month to the next."""
+    root = tables_for(spark, root)
     v = vis.VisionRun(spark, root).lines().where(F.col("activity") == F.lit(vis.CURRENT)).select(
         F.lit(VISION.carrier).alias("carrier"), "employer_id", F.col("member_id").alias("member_key"),
         "period", "contract_type",
@@ -291,6 +304,7 @@ def tier_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def master_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Employees with more than one differing master row."""
+    root = tables_for(spark, root)
     versions = vis.VisionRun(spark, root).employees().distinct()
     return (
         versions.groupBy("employer_id", "employee_number")
@@ -305,6 +319,7 @@ def master_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def payroll_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Employees with several payroll rows for one benefit code and month."""
+    root = tables_for(spark, root)
     rows = vis.VisionRun(spark, root).deductions()
     key = ["employer_id", "period", "employee_number", "benefit_code"]
     distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -321,6 +336,7 @@ def payroll_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_bill_lines(spark: SparkSession, root: str) -> DataFrame:
     """Members billed more than once as current in the same invoice month."""
+    root = tables_for(spark, root)
     key = ["carrier", "employer_id", "period", "member_key"]
     out = []
     v = vis.VisionRun(spark, root).lines().where(F.col("activity") == F.lit(vis.CURRENT))
@@ -344,7 +360,8 @@ def duplicate_bill_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def late_payroll_rows(spark: SparkSession, root: str, grace_days: int = 10) -> DataFrame:
     """Payroll deductions that landed more than ``grace_days`` after their month."""
-    rows = Tables(spark, root).deductions
+    root = tables_for(spark, root)
+    rows = tables_for(spark, root).deductions
     due = F.add_months(F.trunc(F.col("period"), "month"), 1)
     days_late = F.datediff(utc_date(F.col("loaded_at")), due)
     return rows.select(
@@ -360,6 +377,7 @@ def late_payroll_rows(spark: SparkSession, root: str, grace_days: int = 10) -> D
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
     """Bill control totals per carrier, employer and month."""
+    root = tables_for(spark, root)
     lines = audited_lines(spark, root)
     life = LifeRun(spark, root).lines().select(
         F.lit("life").alias("carrier"), "employer_id", "period",
@@ -392,6 +410,7 @@ def verdict_class(audit: Column) -> Column:
 
 def verdict_summary(spark: SparkSession, root: str) -> DataFrame:
     """Audit verdicts counted and totalled per carrier, employer, month and class."""
+    root = tables_for(spark, root)
     lines = audited_lines(spark, root).select("carrier", "employer_id", "period", "audit", "cost", "payroll_total")
     life = LifeRun(spark, root).audit().select(
         F.lit("life").alias("carrier"), "employer_id", "period", "audit",
@@ -407,6 +426,7 @@ def verdict_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def billed_vs_deducted(spark: SparkSession, root: str) -> DataFrame:
     """Total billed against total deducted per carrier, employer and month."""
+    root = tables_for(spark, root)
     deductions = vis.VisionRun(spark, root).deductions()
     keys = ["carrier", "employer_id", "period"]
     billed = with_carrier(
@@ -429,6 +449,7 @@ def billed_vs_deducted(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_mismatch_by_employer(spark: SparkSession, root: str) -> DataFrame:
     """Share of enrolled members billed at another tier, per carrier, employer and month."""
+    root = tables_for(spark, root)
     cols = ["employer_id", "period", "contract_type", "audit"]
     v = with_carrier(vis.VisionRun(spark, root).enrollment_audit().select(*cols), VISION.carrier)
     m = with_carrier(med.MedicalRun(spark, root).enrollment_audit().select(*cols), MEDICAL.carrier)
@@ -446,6 +467,7 @@ def tier_mismatch_by_employer(spark: SparkSession, root: str) -> DataFrame:
 
 def terminated_still_billed(spark: SparkSession, root: str) -> DataFrame:
     """Current lines billed for months after termination that are not COBRA."""
+    root = tables_for(spark, root)
     df = audited_lines(spark, root)
     term_month = F.trunc(F.col("termination_date"), "month")
     df = df.where(
@@ -463,6 +485,7 @@ def terminated_still_billed(spark: SparkSession, root: str) -> DataFrame:
 
 def termed_still_deducted(spark: SparkSession, root: str) -> DataFrame:
     """Payroll deductions taken for months after an employee's termination."""
+    root = tables_for(spark, root)
     run = vis.VisionRun(spark, root)
     leavers = run.employees().where(
         (F.col("employment_status") == F.lit("Terminated")) & F.col("termination_date").isNotNull()
@@ -475,9 +498,10 @@ def termed_still_deducted(spark: SparkSession, root: str) -> DataFrame:
 
 def period_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Which inputs have landed per employer and month."""
+    root = tables_for(spark, root)
     from premium_recon.functions.text import null_token
 
-    t = Tables(spark, root)
+    t = tables_for(spark, root)
     keys = ["employer_id", "period"]
     payroll = t.deductions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("payroll_rows"), F.max("loaded_at").alias("last_payroll_load")
@@ -503,9 +527,10 @@ def period_readiness(spark: SparkSession, root: str) -> DataFrame:
 
 def ambiguous_crosswalk_names(spark: SparkSession, root: str) -> DataFrame:
     """Crosswalk names mapping to more than one employee number."""
+    root = tables_for(spark, root)
     from premium_recon.plans.cleaning import clean_crosswalk_from
 
-    names = clean_crosswalk_from(Tables(spark, root).name_crosswalk)
+    names = clean_crosswalk_from(tables_for(spark, root).name_crosswalk)
     pairs = names.where(F.col("employee_number").isNotNull()).select(
         "employer_id", "subscriber_name", "employee_number"
     ).distinct()
@@ -526,6 +551,7 @@ def tier_cost_split(spark: SparkSession, root: str) -> DataFrame:
     The tier is the rate-card row the billed amount matched (null when off the
     card), which is what the split actually used, not the label on the bill.
     """
+    root = tables_for(spark, root)
     from premium_recon.functions.rules import card_lookup
 
     v = vis.VisionRun(spark, root).audited()

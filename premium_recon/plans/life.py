@@ -17,7 +17,7 @@ from premium_recon.operators.joins import keep_unmatched, outer_pair
 from premium_recon.operators.sections import SHEET, section_rows, sheet_bounds, tokenised, amount_cell, column_value
 from premium_recon.plans.cleaning import clean_deductions_from, clean_employees_from
 from premium_recon.profiles import COVERAGE_CODES, COVERAGE_COLUMNS, COVERAGES, LIFE
-from premium_recon.sources.tables import Tables
+from premium_recon.sources.tables import Tables, tables_for
 
 COVERAGE_HEADERS = dict(zip(COVERAGE_COLUMNS, COVERAGES))
 
@@ -119,8 +119,8 @@ def audit_from(lines: DataFrame, payroll: DataFrame) -> DataFrame:
 class LifeRun:
     """The inputs of a life and disability reconciliation, built lazily."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = Tables(spark, root)
+    def __init__(self, spark: SparkSession, root: str | Tables):
+        self.tables = tables_for(spark, root)
 
     def sections(self) -> DataFrame:
         return sections_from(self.tables.coverage_sheets)

@@ -29,7 +29,7 @@ from premium_recon.operators.merge import merge_extracts
 from premium_recon.plans.cleaning import clean_deductions_from, clean_employees_from, clean_enrollments_from
 from premium_recon.plans.vision import MASTER_COLUMNS, issues_first
 from premium_recon.profiles import MEDICAL, Profile
-from premium_recon.sources.tables import Tables
+from premium_recon.sources.tables import Tables, tables_for
 
 RETRO = "Retroactivity"
 
@@ -251,11 +251,19 @@ def legs_from(lines: DataFrame, profile: Profile = MEDICAL) -> DataFrame:
 class MedicalRun:
     """The inputs of a medical reconciliation, built lazily from landing tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = Tables(spark, root)
+    def __init__(self, spark: SparkSession, root: str | Tables):
+        self.tables = tables_for(spark, root)
+        self._names = None
+
+    def names(self) -> DataFrame:
+        """Employer names, size-checked for broadcast once per run."""
+        if self._names is None:
+            self._names = employer_names(self.tables.employers)
+        return self._names
 
     def lines(self) -> DataFrame:
-        return account_bill_lines_from(self.tables.account_bills, self.tables.employers)
+        merged = null_tokens(merge_extracts(self.tables.account_bills, "source_file"))
+        return typed_bill_rows(merged, self.names())
 
     def deductions(self) -> DataFrame:
         return clean_deductions_from(self.tables.deductions)

@@ -32,7 +32,7 @@ from premium_recon.plans.cleaning import (
     clean_enrollments_from,
 )
 from premium_recon.profiles import VISION, Profile
-from premium_recon.sources.tables import Tables
+from premium_recon.sources.tables import Tables, tables_for
 
 CURRENT = "Activity"
 RETRO = "Retroactivity"
@@ -262,8 +262,8 @@ def legs_from(lines: DataFrame, profile: Profile = VISION) -> DataFrame:
 class VisionRun:
     """The inputs of a vision reconciliation, built lazily from landing tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = Tables(spark, root)
+    def __init__(self, spark: SparkSession, root: str | Tables):
+        self.tables = tables_for(spark, root)
 
     def lines(self) -> DataFrame:
         return member_bill_lines_from(self.tables.member_bills, self.tables.member_adjustments)

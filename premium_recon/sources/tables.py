@@ -33,13 +33,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the landing tables under one root folder."""
+    """Lazy accessor for the landing tables under one root folder.
+
+    Each table is listed and read once per instance; a report that combines
+    carriers shares one instance, so every table is scanned from one listing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.root, name)
+            if name not in self._read:
+                self._read[name] = read_table(self.spark, self.root, name)
+            return self._read[name]
         raise AttributeError(name)
+
+
+def tables_for(spark: SparkSession, root: str | Tables) -> Tables:
+    """``root`` as a :class:`Tables`, reusing it when it already is one."""
+    return root if isinstance(root, Tables) else Tables(spark, root)

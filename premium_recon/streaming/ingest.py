@@ -9,6 +9,7 @@ job neither loses nor repeats rows. Run them continuously, or with
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -138,8 +139,9 @@ def audit_invoice_stream(
     """Audit medical invoice rows as they land, appending audited lines to ``out_dir``.
 
     Payroll, census, master and employer names are reference tables; they are
-    written once to ``reference_dir`` so every micro-batch joins against a
-    plain table scan instead of recomputing the merges. Invoice rows go
+    written once per start to a new folder under ``reference_dir`` so every
+    micro-batch joins against a plain table scan instead of recomputing the
+    merges. Invoice rows go
     through the streaming merge, typing and the same audit as the batch job.
     """
     refs = {
@@ -148,15 +150,28 @@ def audit_invoice_stream(
         "employees": clean_employees_from(read_table(spark, root, "hr_employees")),
     }
     static = {}
+    run = uuid.uuid4().hex[:12]
     for name, df in refs.items():
-        path = f"{reference_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{reference_dir}/{name}-{run}"
+        df.write.parquet(path)
         static[name] = spark.read.parquet(path)
     names = med.employer_names(read_table(spark, root, "employers"))
     rows = merge_stream(stream_table(spark, root, "account_bills"))
     lines = med.typed_bill_rows(null_tokens(rows), names)
     audited = med.audit_lines(lines, static["payroll"], static["census"], static["employees"])
-    return _run(audited.select(*med.AUDIT_COLUMNS), out_dir, checkpoint, available_now)
+    return _run(audited.select(*med.AUDIT_COLUMNS, "ee_gl", "er_gl"), out_dir, checkpoint, available_now)
+
+
+def invoice_stream_reports(spark: SparkSession, out_dir: str, posting_date=None) -> dict[str, DataFrame]:
+    """Footers, balance checks and journals per period from the audited rows landed so far."""
+    from premium_recon.operators.ledger import audit_footers, balance_check
+
+    lines = spark.read.parquet(out_dir)
+    return {
+        "footers": audit_footers(lines, med.AUDIT_COLUMNS),
+        "balance_check": balance_check(lines),
+        "journal": med.journal_from(lines, posting_date=posting_date),
+    }
 
 
 # Reports over a folder of landing tables: run to completion, return the table.

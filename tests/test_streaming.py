@@ -53,3 +53,7 @@ def test_invoice_stream_equals_batch_audit_whatever_the_arrival_order(spark, dat
     got = spark.read.parquet(f"{base}/table").select(*medical.AUDIT_COLUMNS)
     want = medical.MedicalRun(spark, source).audited().select(*medical.AUDIT_COLUMNS)
     assert Counter(spark_rows(got)[1]) == Counter(spark_rows(want)[1])
+    reports = ingest.invoice_stream_reports(spark, f"{base}/table")
+    batch_journal = medical.journal_from(medical.MedicalRun(spark, source).audited())
+    assert Counter(spark_rows(reports["journal"])[1]) == Counter(spark_rows(batch_journal)[1])
+    assert reports["balance_check"].count() == reports["footers"].count()
