@@ -70,7 +70,7 @@ def enrollment_verdict(enrolled: Column, billed: Column) -> Column:
 
 
 def review_comment(verdict: Column) -> Column:
-    """A placeholder comment for the reviewer on every issue."""
+    """A placeholder comment on every issue, for the person who checks it to replace."""
     return F.when(verdict.contains("Issue"), F.lit(REVIEW_COMMENT)).otherwise(F.lit(""))
 
 
