@@ -1,0 +1 @@
+"""Writers of report tables and journal files."""

@@ -1,0 +1 @@
+"""Readers of the landing tables and of xlsx workbooks."""

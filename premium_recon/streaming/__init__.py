@@ -1,0 +1 @@
+"""Incremental jobs over landing tables read as streams."""
