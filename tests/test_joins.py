@@ -57,3 +57,31 @@ def test_keep_unmatched_keeps_null_keys(spark):
     left, right = _frames(spark)
     got = sorted(r.lv for r in keep_unmatched(left, right, ["k1", "k2"]).collect())
     assert got == [3, 5, 6]
+
+
+def test_null_keys_spread_over_reduce_tasks(spark):
+    """A third of the rows lacking a key must not land in one task of a shuffled join."""
+    from pyspark.sql import functions as F
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        left = spark.range(3000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id").cast("string")).alias("k"),
+            F.col("id").alias("lv"),
+        )
+        right = spark.range(0, 3000, 2).select(F.col("id").cast("string").alias("k"), F.lit("x").alias("rv"))
+        joined = lookup(left, right, ["k"])
+        per_task = joined.where(F.col("k").isNull()).groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert len(per_task) == 8
+        assert max(r["count"] for r in per_task) < 1000 / 2
+        assert joined.count() == 3000
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
