@@ -24,8 +24,7 @@ def with_text(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably toxic, as learned from the labelled ones among them."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    scored = toxicity(spark, with_text(docs), docs.select("doc_id", "text").join(labels, "doc_id"), keep_text=True)
+    scored = toxicity(spark, with_text(docs), docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), keep_text=True)
     return scored.where("score < 0.5").select("document.*", "text").select(docs.columns)
 
 

@@ -144,7 +144,7 @@ def predict(texts: pa.Array, model) -> list[pa.Array]:
 
 
 def identify_language(
-    spark: SparkSession, documents: DataFrame, labelled: DataFrame, vocabulary: str | None = None, sample: int = 500, keep_text: bool = False
+    spark: SparkSession, documents: DataFrame, labelled: DataFrame, vocabulary: str | None = None, sample: int = 300, keep_text: bool = False
 ) -> DataFrame:
     """Predict the language of each text.
 

@@ -28,8 +28,8 @@ BAND_ROWS = 5
 STEP = 16
 #: Nodes that may share a band and still be compared each with each.
 SMALL_BAND = 24
-#: Bands that a crowded band is split by.
-SPLITS = 12
+#: Other bands that a crowded band is split by, and how often. Similar nodes share several crowded bands, so few suffice.
+SPLITS, DEPTH = 3, 2
 
 
 def band_count(similarity: float, miss: float) -> int:
@@ -214,8 +214,8 @@ def similar_groups(
         members = scratch.save(labelled.join(mixed, "band"))
         if members.isEmpty():
             return groups
-        few = members.where(F.lit(level > 4) | (F.col("n") <= SMALL_BAND))
-        many = members.where(F.lit(level <= 4) & (F.col("n") > SMALL_BAND))
+        few = members.where(F.lit(level > DEPTH) | (F.col("n") <= SMALL_BAND))
+        many = members.where(F.lit(level <= DEPTH) & (F.col("n") > SMALL_BAND))
         pairs = few.alias("x").join(few.alias("y"), "band").where("x.node < y.node and x.component <> y.component").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         leads = many.select("lead").distinct().join(groups.withColumnRenamed("node", "lead").withColumnRenamed("component", "led"), "lead", "left")
         stars = many.join(leads, "lead").where("component <> coalesce(led, lead)").select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b"))

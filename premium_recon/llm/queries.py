@@ -31,8 +31,7 @@ def held_out(folds: int) -> Column:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     documents = table(spark, root, "documents").select("doc_id", "text", held_out(5).alias("held_out"))
-    labelled = documents.where("not held_out").join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxicity(spark, documents, labelled).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return toxicity(spark, documents, documents.where("not held_out"), table(spark, root, "labels")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -84,11 +84,16 @@ def trimmed(words: W.Words) -> W.Words:
 
 def uses(texts: Iterable[str]) -> Counter:
     """In how many different places each word stands: after how many different words. Copies of a text add nothing."""
-    pairs = set()
+    counts, seen = Counter(), set()
     for text in texts:
-        found = [w for w in re.split(rb"[^0-9a-z\x80-\xff]+", text.encode().lower()) if w]
-        pairs.update(zip([b"", *found], found, strict=False))
-    return Counter(w for _, w in pairs)
+        before = b""
+        for word in re.split(rb"[^0-9a-z\x80-\xff]+", text.encode().lower()):
+            pair = hash((before, word))
+            if word and pair not in seen:
+                seen.add(pair)
+                counts[word] += 1
+            before = word
+    return counts
 
 
 def learn_wording(toxic: list[str], ordinary: list[str], places: int = 6, ratio: float = 20.0, common: int = 3000) -> Wording:
@@ -123,28 +128,33 @@ def score_texts(texts: pa.Array, model) -> list[pa.Array]:
     return [pa.array(found), pa.array(np.array(share)[np.minimum(found, LEVELS)])]
 
 
-def toxicity(spark: SparkSession, documents: DataFrame, labelled: DataFrame, sample: int = 4000, keep_text: bool = False) -> DataFrame:
+def toxicity(
+    spark: SparkSession, documents: DataFrame, examples: DataFrame, labels: DataFrame, sample: int = 1500, keep_text: bool = False
+) -> DataFrame:
     """Score how likely each text is toxic.
 
-    documents: text and any other columns, which are returned (the text only with `keep_text`) with toxic_words
-    (words that the toxic dictionary suits better) and score (0 to 1). Null
-    and empty texts score as texts without such words. labelled: text and
-    toxic (0 or 1), from which the model learns; a sample by hash of about
-    `sample` texts of each class bounds what the driver reads. Without toxic
-    or without ordinary examples every score is 0 or 1 respectively (0 without any).
+    documents: text and any other columns, which are returned (the text only
+    with `keep_text`) with toxic_words (words that the toxic dictionary suits
+    better) and score (0 to 1). Null and empty texts score as texts without
+    such words. The model learns from the examples (doc_id, text) that have
+    labels (doc_id, toxic: 0 or 1; of several the greatest counts): about
+    `sample` ids of each class, drawn by hash, which bounds what the driver
+    reads. With examples of one class only, every score is 1 if that is the
+    toxic one, else 0.
     """
-    labelled = labelled.where("text is not null and toxic is not null").select("text", (F.col("toxic") == 1).alias("toxic"))
-    counts = {r[0]: r[1] for r in labelled.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
-        score = float(True in counts)
-        return add_columns(documents, RESULTS, lambda t: [pa.array([0] * len(t)), pa.array([score] * len(t))], keep=keep_text)
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    rows = labelled.where(part < F.when(F.col("toxic"), sample / counts[True]).otherwise(sample / counts[False])).toPandas()
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic"), sample / counts.get(True, 1)).otherwise(sample / counts.get(False, 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6 < share)
+    # The chosen labels are few by design, so they can be sent to where the texts are.
+    rows = examples.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    rows = rows.select("text", "toxic").toPandas()
     is_toxic = rows["toxic"].to_numpy(bool)
+    if is_toxic.all() or not is_toxic.any():
+        score = float(len(is_toxic) > 0 and is_toxic.all())
+        return add_columns(documents, RESULTS, lambda t: [pa.array([0] * len(t)), pa.array([score] * len(t))], keep=keep_text)
     wording = learn_wording(rows["text"][is_toxic].tolist(), rows["text"][~is_toxic].tolist())
     texts = pa.array(rows["text"], pa.string())
-    found = np.concatenate([hits(wording, texts.slice(i, 2000)) for i in range(0, len(texts), 2000)] or [np.zeros((0, MAX_GAIN + 1))])
-    if is_toxic.all() or not is_toxic.any():  # the sample of tiny classes can be empty
-        return toxicity(spark, documents, labelled.withColumn("toxic", F.col("toxic").cast("int")), 2 * sample, keep_text)
+    found = np.concatenate([hits(wording, texts.slice(i, 500)) for i in range(0, len(texts), 500)])
     model = spark.sparkContext.broadcast((wording, *calibrate(found, is_toxic)))
     return add_columns(documents, RESULTS, partial(score_texts, model=model), keep=keep_text, limit=2 * W.SLICE_BYTES)
