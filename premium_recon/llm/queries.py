@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premium_recon.llm.language import identify_language
+from premium_recon.llm.language_model import score_texts
 from premium_recon.llm.main_text import extract_main_text
 from premium_recon.llm.near_duplicates import near_duplicates
 from premium_recon.llm.packing import pack, word_count
@@ -28,6 +29,11 @@ def held_out(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == 0
 
 
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is to a word model of nine tenths of them."""
+    return score_texts(spark, table(spark, root, "documents").select("doc_id", "text", held_out(10).alias("held_out")))
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     documents = table(spark, root, "documents").select("doc_id", "text", held_out(5).alias("held_out"))
