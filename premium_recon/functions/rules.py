@@ -79,13 +79,6 @@ def debit_credit(amount: Column) -> Column:
     return F.when(amount > 0, F.lit("D")).otherwise(F.lit("C"))
 
 
-def account_code(gl: Column, org1: Column, org2: Column) -> Column:
-    """``01-{gl}-{org1}-{org2}``; a missing org code is ``0``."""
-    return F.concat_ws(
-        "-", F.lit("01"), gl, F.coalesce(org1, F.lit("0")), F.coalesce(org2, F.lit("0"))
-    )
-
-
 def card_lookup(cost: Column, card: RateCard) -> tuple[Column, Column, Column]:
     """Tier, EE and ER share of the card row whose premium equals ``cost``.
 

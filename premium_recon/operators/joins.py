@@ -5,9 +5,11 @@ identifiers that may be missing. A missing identifier must not match anything
 (two unknown people are not the same person), and in a hash-partitioned join
 every null key lands in the same reduce task. If a third of a table lacks an
 SSN that one task would do a third of the work. The helpers below replace a
-null key on the preserved side with a unique value that cannot occur on the
-other side, which spreads those rows evenly, and guard the match with an
-explicit "all keys present" condition so the answer stays exact.
+null key on the preserved side with a value that cannot occur on the other
+side, which spreads those rows, and guard the match with an explicit "all keys
+present" condition so the answer stays exact. The value is a hash of the whole
+row, so a task that runs again after a lost executor sends its rows to the same
+places.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ def _all_present(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _salted_keys(df: DataFrame, keys: Sequence[str], tag: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}{key}`` join columns; rows missing a key get a unique salt."""
+    """Add ``{prefix}{key}`` join columns; rows missing a key get a hash of the row as salt."""
     present = _all_present(df, keys)
-    salt = F.concat(F.lit(_SALT_PREFIX + tag), F.rand().cast("string"))
+    salt = F.concat(F.lit(_SALT_PREFIX + tag), F.xxhash64(*[df[c] for c in df.columns]).cast("string"))
     salted_one = False
     cols = []
     for k in keys:
@@ -86,10 +88,6 @@ def lookup(
     return joined.select(*left.columns, *payload)
 
 
-def public_columns(df: DataFrame) -> list[str]:
-    """Columns of ``df`` without the join helpers added by :func:`lookup`."""
-    return [c for c in df.columns if not c.startswith("_lk__")]
-
 
 def outer_pair(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Full outer join on equal, non-null ``on`` keys.
@@ -129,23 +127,3 @@ def keep_unmatched(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     for k in on:
         cond = cond & (F.col("_lk_" + k) == F.col("_rk_" + k))
     return lk.join(rk, cond, "left_anti").select(*left.columns)
-
-
-def has_match(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with at least one ``right`` row of equal, non-null keys."""
-    rk = right.where(_all_present(right, on)).select(
-        *[F.col(k).alias("_rk_" + k) for k in on]
-    )
-    cond = F.lit(True)
-    for k in on:
-        cond = cond & (left[k] == F.col("_rk_" + k))
-    return left.where(_all_present(left, on)).join(rk, cond, "left_semi")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a dimension table only after checking its row count.
-
-    Beyond ``max_rows`` the table is returned as is and Spark shuffles it.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

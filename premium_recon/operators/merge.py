@@ -41,6 +41,21 @@ def merge_extracts(
     per_row = per_file.groupBy(*data_cols).agg(
         F.product(F.col("_copies")).cast("long").alias("_copies")
     )
-    return per_row.select(
-        *data_cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    ).drop("_copy")
+    return repeat_rows(per_row, "_copies")
+
+
+#: Copies that one array stands for, so that no count of copies needs a long one.
+CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Each row as many times as ``count_col`` says, without that column.
+
+    Copies are made in two steps, first chunks and then the rows of a chunk,
+    and stream out of the task one by one.
+    """
+    rest = [F.col(c) for c in df.columns if c != count_col]
+    last = f"cast(({count_col} - 1) div {CHUNK} as bigint)"
+    chunks = df.where(F.col(count_col) > 0).select("*", F.expr(f"explode(sequence(0L, {last}))").alias("_chunk"))
+    size = f"cast(least({CHUNK}, {count_col} - _chunk * {CHUNK}) as int)"
+    return chunks.select(*rest, F.expr(f"explode(sequence(1, {size}))").alias("_copy")).drop("_copy")

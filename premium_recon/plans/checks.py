@@ -550,6 +550,8 @@ def tier_cost_split(spark: SparkSession, root: str) -> DataFrame:
 
     The tier is the rate-card row the billed amount matched (null when off the
     card), which is what the split actually used, not the label on the bill.
+    Lines on the medical COBRA account are charged wholly to the member and
+    not by the card: they have no tier and ``cobra`` set.
     """
     root = tables_for(spark, root)
     from premium_recon.functions.rules import card_lookup
@@ -559,10 +561,11 @@ def tier_cost_split(spark: SparkSession, root: str) -> DataFrame:
     v_tier, _, _ = card_lookup(F.col("cost"), VISION.card)
     m_tier, _, _ = card_lookup(F.col("cost"), MEDICAL.card)
     cols = ["employer_id", "period", "cost", "ee_cost", "er_cost"]
-    lines = with_carrier(v.select(*cols, v_tier.alias("card_tier")), VISION.carrier).unionByName(
-        with_carrier(m.select(*cols, m_tier.alias("card_tier")), MEDICAL.carrier)
+    cobra = med.is_cobra_split(F.col("account_name_detail"), F.col("cobra_account_name"))
+    lines = with_carrier(v.select(*cols, v_tier.alias("card_tier"), F.lit(False).alias("cobra")), VISION.carrier).unionByName(
+        with_carrier(m.select(*cols, F.when(~cobra, m_tier).alias("card_tier"), cobra.alias("cobra")), MEDICAL.carrier)
     )
-    return lines.groupBy("carrier", "employer_id", "period", "card_tier").agg(
+    return lines.groupBy("carrier", "employer_id", "period", "card_tier", "cobra").agg(
         F.count(F.lit(1)).alias("lines"),
         money_sum(F.col("cost")).alias("billed"),
         money_sum(F.col("ee_cost")).alias("ee_total"),

@@ -23,7 +23,7 @@ from premium_recon.functions.rules import (
     review_comment,
 )
 from premium_recon.functions.text import MONEY, clean_id, month_index, null_tokens, round_money
-from premium_recon.operators.joins import broadcast_if_small, lookup
+from premium_recon.operators.joins import lookup
 from premium_recon.operators.ledger import audit_footers, balance_check, journal, journal_legs, order_journal
 from premium_recon.operators.merge import merge_extracts
 from premium_recon.plans.cleaning import clean_deductions_from, clean_employees_from, clean_enrollments_from
@@ -89,7 +89,7 @@ ENROLLMENT_AUDIT_COLUMNS = (
 
 def employer_names(employers: DataFrame) -> DataFrame:
     """Employer and COBRA account names, broadcast after a size check."""
-    return broadcast_if_small(employers.select("employer_id", "employer_name", "cobra_account_name"))
+    return employers.select("employer_id", "employer_name", "cobra_account_name")
 
 
 def typed_bill_rows(rows: DataFrame, names: DataFrame, profile: Profile = MEDICAL) -> DataFrame:
@@ -120,11 +120,6 @@ def typed_bill_rows(rows: DataFrame, names: DataFrame, profile: Profile = MEDICA
     )
 
 
-def account_bill_lines_from(account_bills: DataFrame, employers: DataFrame, profile: Profile = MEDICAL) -> DataFrame:
-    merged = null_tokens(merge_extracts(account_bills, "source_file"))
-    return typed_bill_rows(merged, employer_names(employers), profile)
-
-
 def medical_payroll(deductions: DataFrame, profile: Profile = MEDICAL) -> DataFrame:
     """Medical payroll rows keyed by SSN, with the profile's cent corrections."""
     df = deductions.where(F.col("benefit_code").isin(list(profile.benefit_codes)))

@@ -937,11 +937,11 @@ _MEDICAL_TIER_OF_COST = (
 
 TIER_COST_SPLIT = f"""
 WITH {CTE_CLEAN}, {CTE_VISION_LINES}, {CTE_VISION_AUDIT}, {CTE_MEDICAL_LINES}, {CTE_MEDICAL_AUDIT},
-t AS (SELECT 'vision' AS carrier, employer_id, period, {_VISION_TIER_OF_COST} AS card_tier, cost, ee_cost, er_cost FROM vj
-  UNION ALL SELECT 'medical', employer_id, period, {_MEDICAL_TIER_OF_COST}, cost, ee_cost, er_cost FROM mj)
-SELECT carrier, employer_id, period, card_tier, count(*) AS lines, {_money_sum('cost')} AS billed,
+t AS (SELECT 'vision' AS carrier, employer_id, period, {_VISION_TIER_OF_COST} AS card_tier, false AS cobra, cost, ee_cost, er_cost FROM vj
+  UNION ALL SELECT 'medical', employer_id, period, CASE WHEN NOT split THEN {_MEDICAL_TIER_OF_COST} END, split, cost, ee_cost, er_cost FROM mj)
+SELECT carrier, employer_id, period, card_tier, cobra, count(*) AS lines, {_money_sum('cost')} AS billed,
   {_money_sum('ee_cost')} AS ee_total, {_money_sum('er_cost')} AS er_total
-FROM t GROUP BY carrier, employer_id, period, card_tier
+FROM t GROUP BY carrier, employer_id, period, card_tier, cobra
 """
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from premium_recon.functions.text import null_tokens
+from premium_recon.operators.merge import repeat_rows
 from premium_recon.plans import medical as med
 from premium_recon.plans.cleaning import clean_deduction_rows, clean_deductions_from, clean_employees_from, clean_enrollments_from
 from premium_recon.session import work_dir
@@ -125,7 +126,7 @@ def merge_stream(rows: DataFrame, file_col: str = "source_file", drop: tuple[str
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return merged.select(*data_cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    return repeat_rows(merged, "_copies")
 
 
 def audit_invoice_stream(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from premium_recon.operators.joins import keep_unmatched, lookup, outer_pair
+from premium_recon.operators.joins import _salted_keys, keep_unmatched, lookup, outer_pair
 
 LEFT = [("1", "a", 1), ("1", "a", 2), ("1", None, 3), ("2", "b", 4), (None, None, 5), ("3", "z", 6)]
 RIGHT = [("1", "a", "x"), ("1", "a", "y"), ("1", None, "n"), ("2", "b", "w"), ("4", "q", "r")]
@@ -85,3 +85,14 @@ def test_null_keys_spread_over_reduce_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_salts_do_not_depend_on_the_order_of_rows(spark):
+    """A task that runs again may read its rows in another order; they must go to the same places."""
+    rows = [(None, i) for i in range(50)]
+    salts = [
+        {r["lv"]: r["_lk__k__k"] for r in _salted_keys(spark.createDataFrame(x, "k string, lv int"), ["k"], "L", "_lk__k__").collect()}
+        for x in (rows, rows[::-1])
+    ]
+    assert salts[0] == salts[1]
+    assert len(set(salts[0].values())) == 50
