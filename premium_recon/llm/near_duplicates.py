@@ -1,11 +1,11 @@
 """Near-duplicate documents: banded MinHash, sequential Bayesian pruning, exact verification.
 
 Equal shingle sets are collapsed first, so exact copies cost one node. Nodes
-that share a band of their signature are compared with the smallest node of
-the band, which links most of a large group in one linear step. What is left,
-bands that still hold several components, is compared in full where few nodes
-share the band, and split by further bands where many do; no group is ever
-expanded into all its pairs.
+that share a band of their signature are compared with one node of the band
+and of about their size, which links most of a large group in one linear step.
+Crowded bands that still hold several components are split by further bands
+and linked the same way. Only nodes that then still share a band, differ in
+component and are of similar size are compared each with each.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from premium_recon.llm.scratch import Scratch
 BAND_ROWS = 5
 #: Signature values compared at a time before the posterior is looked at again.
 STEP = 16
-#: Nodes that may share a band and still be compared each with each.
+#: Nodes that may share a band before it is split.
 SMALL_BAND = 24
 #: Other bands that a crowded band is split by, and how often. Similar nodes share several crowded bands, so few suffice.
 SPLITS, DEPTH = 3, 2
@@ -176,6 +176,26 @@ def near_duplicates(
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the bands that still hold several components, with their component and the band's size n."""
+    labelled = members.select("band", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    return labelled.join(mixed.where("x <> y").select("band", "n"), "band")
+
+
+def stars(members: DataFrame, percent: int, shift: float) -> DataFrame:
+    """Pairs of each node with one lead among the nodes of its band that have about as many shingles.
+
+    Sets that differ more in size can't be similar. `shift` moves the limits
+    between sizes, so that a group cut by one limit is joined with another.
+    """
+    span = F.floor(F.log("size") / math.log(100 / min(percent, 99)) + shift)
+    members = members.select("band", "node", span.alias("span"))
+    leads = members.groupBy("band", "span").agg(F.min_by("node", F.xxhash64("node", F.lit(shift))).alias("lead"))
+    pairs = members.join(leads, ["band", "span"]).where("lead <> node")
+    return pairs.select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct()
+
+
 def similar_groups(
     scratch: Scratch, keyed: DataFrame, signed: DataFrame, width: int, percent: int, miss: float, n: int
 ) -> DataFrame:
@@ -183,13 +203,11 @@ def similar_groups(
     shared = (
         signed.where("node is not null")
         .groupBy("node")
-        .agg(F.min("text_key").alias("text_key"), F.first("bands").alias("bands"))
-        .select("node", "text_key", "bands")
+        .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     )
     shared = scratch.save(shared)
-    bands = shared.select("node", F.explode("bands").alias("band"))
-    crowded = bands.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = scratch.save(bands.join(crowded, "band"))
+    bands = shared.select("node", "size", F.explode("bands").alias("band"))
+    members = scratch.save(bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band"), narrow=True)
     candidates = members.select("node").distinct()
     chosen = shared.join(candidates, "node", "left_semi").select("node", "text_key")
     texts = keyed.select("text_key", "text").join(chosen, "text_key").dropDuplicates(["node"]).select("node", "text")
@@ -201,28 +219,27 @@ def similar_groups(
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         kept = with_both(pairs, signatures, "signature").mapInArrow(partial(prune_slices, needed=needed), "a long, b long")
-        return with_both(kept, sets, "shingles").mapInArrow(partial(confirm_slices, percent=percent), "a long, b long")
-
-    links = scratch.save(confirmed(members.groupBy("node").agg(F.min("a").alias("a")).where("a <> node").select("a", F.col("node").alias("b"))))
-    level = 0
-    while True:
-        level += 1
-        groups = components(links, scratch)
-        labelled = members.select("band", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"), F.min_by("node", F.xxhash64("node", F.lit(level))).alias("lead"))
-        mixed = mixed.where("x <> y").select("band", "n", "lead")
-        members = scratch.save(labelled.join(mixed, "band"))
-        if members.isEmpty():
-            return groups
-        few = members.where(F.lit(level > DEPTH) | (F.col("n") <= SMALL_BAND))
-        many = members.where(F.lit(level <= DEPTH) & (F.col("n") > SMALL_BAND))
-        pairs = few.alias("x").join(few.alias("y"), "band").where("x.node < y.node and x.component <> y.component").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        leads = many.select("lead").distinct().join(groups.withColumnRenamed("node", "lead").withColumnRenamed("component", "led"), "lead", "left")
-        stars = many.join(leads, "lead").where("component <> coalesce(led, lead)").select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b"))
-        links = scratch.save(links.unionByName(confirmed(pairs.union(stars).distinct())))
+        return scratch.save(with_both(kept, sets, "shingles").mapInArrow(partial(confirm_slices, percent=percent), "a long, b long"), narrow=True)
+
+    links = confirmed(stars(members, percent, 0.0))
+    groups = components(links, scratch)
+
+    members = mixed_bands(members, groups)
+    many = members.where(F.col("n") > SMALL_BAND).join(shared.select("node", "bands"), "node")
+    for level in range(DEPTH):
         other = F.expr(f"transform(sequence(1, {SPLITS}), i -> xxhash64(band, i, bands[cast(pmod(xxhash64(i, {level}), size(bands)) as int)]))")
-        split = many.join(shared.select("node", "bands"), "node").select("node", F.explode(other).alias("band"))
-        members = scratch.save(split.join(split.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band"))
+        many = many.select("node", "size", "bands", F.explode(other).alias("band"))
+    split = members.where(F.col("n") <= SMALL_BAND).select("band", "node", "size").union(many.select("band", "node", "size"))
+    members = scratch.save(mixed_bands(split, groups), narrow=True)
+    links = links.union(confirmed(stars(members, percent, 0.5)))
+    groups = components(links, scratch)
+
+    members = mixed_bands(members, groups)
+    x, y = members.alias("x"), members.alias("y")
+    alike = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+    pairs = x.join(y, "band").where(f"x.node < y.node and x.component <> y.component and {alike}")
+    links = links.union(confirmed(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
+    return components(links, scratch)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

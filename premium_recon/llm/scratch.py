@@ -17,8 +17,14 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder, self.count = spark, work_dir(spark, name), 0
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as read back."""
+    def save(self, rows: DataFrame, narrow: bool = False) -> DataFrame:
+        """Write the rows and return them as read back.
+
+        Set `narrow` for rows of a few numbers: shuffle partitions are sized
+        for texts, so one task then writes eight of them, one after the other.
+        """
+        if narrow:
+            rows = rows.coalesce(max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8))
         self.count += 1
         path = f"{self.folder}/{self.count}"
         rows.write.option("compression", "zstd").parquet(path)
