@@ -28,7 +28,7 @@ BAND_ROWS = 5
 STEP = 16
 #: Nodes that may share a band before it is split.
 SMALL_BAND = 24
-#: Other bands that a crowded band is split by, and how often. Similar nodes share several crowded bands, so few suffice.
+#: Other bands that a crowded band is split by, and how often. Each crowded band picks its own, so a pair that misses in one is met in another.
 SPLITS, DEPTH = 3, 2
 
 
@@ -227,7 +227,7 @@ def similar_groups(
     members = mixed_bands(members, groups)
     many = members.where(F.col("n") > SMALL_BAND).join(shared.select("node", "bands"), "node")
     for level in range(DEPTH):
-        other = F.expr(f"transform(sequence(1, {SPLITS}), i -> xxhash64(band, i, bands[cast(pmod(xxhash64(i, {level}), size(bands)) as int)]))")
+        other = F.expr(f"transform(sequence(1, {SPLITS}), i -> xxhash64(band, i, bands[cast(pmod(xxhash64(band, i, {level}), size(bands)) as int)]))")
         many = many.select("node", "size", "bands", F.explode(other).alias("band"))
     split = members.where(F.col("n") <= SMALL_BAND).select("band", "node", "size").union(many.select("band", "node", "size"))
     members = scratch.save(mixed_bands(split, groups), narrow=True)
