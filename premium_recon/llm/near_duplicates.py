@@ -2,10 +2,10 @@
 
 Equal shingle sets are collapsed first, so exact copies cost one node. Nodes
 that share a band of their signature are compared with one node of the band
-and of about their size, which links most of a large group in one linear step.
-Crowded bands that still hold several components are split by further bands
-and linked the same way. Only nodes that then still share a band, differ in
-component and are of similar size are compared each with each.
+and of about their size, which links most of a large group in one linear step;
+a second step with other leads joins most of what is left. All nodes that share
+a band, however crowded, and still differ in component are then compared each
+with each if their sizes allow it.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ from premium_recon.llm.scratch import Scratch
 BAND_ROWS = 5
 #: Signature values compared at a time before the posterior is looked at again.
 STEP = 16
-#: Nodes that may share a band before it is split.
-SMALL_BAND = 24
-#: Other bands that a crowded band is split by, and how often. Each crowded band picks its own, so a pair that misses in one is met in another.
-SPLITS, DEPTH = 3, 2
 
 
 def band_count(similarity: float, miss: float) -> int:
@@ -177,10 +173,10 @@ def near_duplicates(
 
 
 def mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the bands that still hold several components, with their component and the band's size n."""
+    """The members of the bands that still hold several components, with their component."""
     labelled = members.select("band", "node", "size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    return labelled.join(mixed.where("x <> y").select("band", "n"), "band")
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return labelled.join(mixed.where("x <> y").select("band"), "band")
 
 
 def stars(members: DataFrame, percent: int, shift: float) -> DataFrame:
@@ -224,17 +220,10 @@ def similar_groups(
     links = confirmed(stars(members, percent, 0.0))
     groups = components(links, scratch)
 
-    members = mixed_bands(members, groups)
-    many = members.where(F.col("n") > SMALL_BAND).join(shared.select("node", "bands"), "node")
-    for level in range(DEPTH):
-        other = F.expr(f"transform(sequence(1, {SPLITS}), i -> xxhash64(band, i, bands[cast(pmod(xxhash64(band, i, {level}), size(bands)) as int)]))")
-        many = many.select("node", "size", "bands", F.explode(other).alias("band"))
-    split = members.where(F.col("n") <= SMALL_BAND).select("band", "node", "size").union(many.select("band", "node", "size"))
-    members = scratch.save(mixed_bands(split, groups), narrow=True)
-    links = links.union(confirmed(stars(members, percent, 0.5)))
+    links = links.union(confirmed(stars(mixed_bands(members, groups), percent, 0.5)))
     groups = components(links, scratch)
 
-    members = mixed_bands(members, groups)
+    members = scratch.save(mixed_bands(members, groups), narrow=True)
     x, y = members.alias("x"), members.alias("y")
     alike = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
     pairs = x.join(y, "band").where(f"x.node < y.node and x.component <> y.component and {alike}")
