@@ -121,22 +121,29 @@ def blocks(parts: list[tuple[str, str, str]]) -> str:
     return "\n".join(lines)
 
 
+def articles(parts: list[tuple[str, str, str]]) -> list[tuple[int, int]]:
+    """First and last place (excluded) of each article that lies in no other. One that is never closed ends with the page."""
+    found, opened = [], []
+    for i, (kind, name, _) in enumerate(parts):
+        if name in ARTICLE and kind == "open":
+            opened.append((name, i))
+        elif name in ARTICLE and any(n == name for n, _ in opened):
+            while opened[-1][0] != name:
+                opened.pop()
+            start = opened.pop()[1]
+            if not opened:
+                found.append((start, i + 1))
+    return [*found, (opened[0][1], len(parts))] if opened else found
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     parts = without_asides(parse(page or ""))
     word, other = weights["text"], weights[""]
     first, last = best_region([word * len(rest.split()) if kind == "text" else weights.get(name, other) for kind, name, rest in parts])
-    # The region grows to the borders of the article that it touches, so no part of an article is lost at its ends.
-    opened = None
-    for i, (kind, name, _) in enumerate(parts):
-        if name in ARTICLE and first < last:
-            if kind == "open" and opened is None:
-                opened = i
-            elif kind == "close" and opened is not None:
-                if opened < last and i > first:
-                    return blocks(parts[opened : i + 1])
-                opened = None
-    if opened is not None and first < last and opened < last:
-        return blocks(parts[opened:])
+    if first < last:
+        # The region grows to the borders of the articles that its ends lie in, so no part of one is lost.
+        touched = [(a, b) for a, b in articles(parts) if a < last and b > first]
+        first, last = min([first, *(a for a, _ in touched)]), max([last, *(b for _, b in touched)])
     return blocks(parts[first:last])
 
 
