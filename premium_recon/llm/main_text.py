@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
 from collections import Counter
 
 import pyarrow as pa
@@ -44,6 +45,14 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Opening tags that end a paragraph left open; so does the end of any element around it.
+ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1",
+    "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul",
+}
+LISTS = {"ul", "ol", "menu"}
+#: First words of class names that tell what a page has, not what the element is.
+STATES = {"has", "have", "no", "not", "with", "without", "hide", "show"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
@@ -62,31 +71,76 @@ def parse(page: str) -> list[tuple[str, str, str]]:
     return parts
 
 
+def named_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that the element stands aside."""
+    if "=" not in attributes:
+        return False
+    names = [re.findall("[a-z]+", name) for _, value in NAMES.findall(attributes) for name in value.lower().split()]
+    return any(words and words[0] not in STATES and ASIDE_NAMES & set(words) for words in names)
+
+
 def stands_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_article):
         return True
-    if name in ARTICLE or name in {"html", "body"} or "=" not in attributes:
-        return False
-    return any(ASIDE_NAMES & set(re.split(r"[^a-z]+", value.lower())) for _, value in NAMES.findall(attributes))
+    return name not in ARTICLE and name not in {"html", "body"} and named_aside(attributes)
 
 
-def without_asides(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
-    """The page without elements that stand aside. One that is never closed ends at the next article, or holds nothing."""
-    borders = [i for i, p in enumerate(parts) if p[1] in ARTICLE]
-    closes: dict[int, int] = {}
+def element_ends(parts: list[tuple[str, str, str]]) -> dict[int, int]:
+    """The last part of each element that is closed, and of paragraphs and list items also if they are not."""
+    ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
+    paragraph, items = None, [None]  # the open paragraph, and the open item of each open list
     for i, (kind, name, _) in enumerate(parts):
-        if kind == "open" and name not in VOID:
+        if kind == "text" or name in VOID and name != "hr":
+            continue
+        around = paragraph is not None and kind == "close" and name not in INLINE and opened.get(name) and opened[name][-1] < paragraph
+        if paragraph is not None and (name in ENDS_PARAGRAPH or name == "li" or around):
+            ends[paragraph] = i if (kind, name) == ("close", "p") else i - 1
+            paragraph = None
+        if name == "p":
+            paragraph = i if kind == "open" else None
+        elif name == "li":
+            if items[-1] is not None:
+                ends[items[-1]] = i if kind == "close" else i - 1
+            items[-1] = i if kind == "open" else None
+        elif kind == "open":
             opened.setdefault(name, []).append(i)
-        elif kind == "close" and opened.get(name):
-            closes[opened[name].pop()] = i
+            if name in LISTS:
+                items.append(None)
+        elif opened.get(name):
+            ends[opened[name].pop()] = i
+            if name in LISTS and (item := items.pop()) is not None:
+                ends[item] = i - 1
+    return ends
+
+
+def without_asides(parts: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
+    """The page without elements that stand aside.
+
+    One that is never closed ends at the next article if it starts outside of
+    any, or holds nothing. One that holds the main text by its tags is kept,
+    and its own tag counts as that of a menu.
+    """
+    borders = [i for i, p in enumerate(parts) if p[1] in ARTICLE]
+    texts = [i for i in borders if parts[i][0] == "open" and not named_aside(parts[i][2])]
+    mains = [i for i in texts if parts[i][1] == "main"]
+    ends = element_ends(parts)
     kept, i, depth = [], 0, 0
     while i < len(parts):
         kind, name, rest = parts[i]
         if name in ARTICLE:
             depth = max(0, depth + (1 if kind == "open" else -1))
         if kind == "open" and name not in VOID and stands_aside(name, rest, depth > 0):
-            i = closes.get(i) or next((b - 1 for b in borders if b > i), i)
+            end = ends.get(i)
+            if end is None:
+                border = bisect(borders, i)
+                end = borders[border] - 1 if border < len(borders) and parts[borders[border]][0] == "open" and not depth else i
+            # Menus, footers and the like may list other articles, but never hold the page's main element.
+            inside = mains if name in ASIDE - {"form", "dialog"} else texts
+            if bisect(inside, end) > bisect(inside, i):
+                kept.append((kind, "nav", rest))
+            else:
+                i = end
         else:
             kept.append(parts[i])
         i += 1
