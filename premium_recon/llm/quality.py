@@ -101,27 +101,27 @@ def rule_votes() -> dict[str, Column]:
 
 
 #: How good and bad texts are expected to fare with any rule: shares of votes against, abstentions and votes for.
-EXPECTED = np.array([[0.02, 0.48, 0.5], [0.4, 0.3, 0.3]])
-#: Texts' worth of belief in these shares.
-BELIEF = 1.0
+#: Abstaining says nothing until the corpus shows that it does.
+EXPECTED = np.array([[0.02, 0.48, 0.5], [0.3, 0.48, 0.22]])
+#: How many texts these shares count as, however large the corpus.
+BELIEF = 100
 
 
 def posterior(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The probability of a good text for each vote pattern (a row of -1, 0 and 1), by expectation-maximisation.
 
     Each rule has its own shares of votes among good and among bad texts. They
-    start at EXPECTED and are held near it by BELIEF times the number of texts.
+    start at EXPECTED, which counts as BELIEF texts more of each class, so that
+    few texts lean on it and many outweigh it.
     """
     outcome = np.stack([votes == v for v in (-1, 0, 1)], 2).astype(np.float64)
     good_share, shares = 0.8, np.repeat(EXPECTED[:, None], votes.shape[1], 1)
-    held = BELIEF * counts.sum()
     for _ in range(rounds):
-        said = (np.log(shares[1]) - np.log(shares[0])) * np.array([1, 0, 1])  # abstaining says nothing
-        odds = np.tensordot(outcome, said, 2) + np.log((1 - good_share) / good_share)
+        odds = np.tensordot(outcome, np.log(shares[1]) - np.log(shares[0]), 2) + np.log((1 - good_share) / good_share)
         chance = 1 / (1 + np.exp(np.clip(odds, -500, 500)))
         for k, weight in enumerate((counts * chance, counts * (1 - chance))):
-            shares[k] = (np.tensordot(weight, outcome, 1) + held * EXPECTED[k]) / (weight.sum() + held)
-        good_share = ((counts * chance).sum() + 0.8 * held) / (counts.sum() + held)
+            shares[k] = (np.tensordot(weight, outcome, 1) + BELIEF * EXPECTED[k]) / (weight.sum() + BELIEF)
+        good_share = ((counts * chance).sum() + 0.8 * BELIEF) / (counts.sum() + BELIEF)
     return chance
 
 
