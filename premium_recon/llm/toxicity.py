@@ -58,15 +58,16 @@ class Wording(NamedTuple):
     def gains(self, vocabulary: pa.Array) -> np.ndarray:
         """Bytes that the toxic dictionary saves over the ordinary one, for each word (0 at least).
 
-        A word beyond WINDOW bytes is compared in pieces; its best piece counts.
+        A word beyond WINDOW bytes is compared in pieces; its best piece counts. Pieces overlap
+        by the longest toxic word, so wherever one stands in the word, a piece holds it.
         """
+        overlap = min(max(map(len, self.toxic.split()), default=0), WINDOW - 8)
         toxic, ordinary = compressor(self.toxic), compressor(self.ordinary)
         pieces, owner = [], []
         for i, word in enumerate(vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)):
-            if len(word) > 3:  # shorter ones can't be matched
-                for k in range(0, len(word), WINDOW):
-                    pieces.append(b"%b %b %b" % (BEFORE, word[k : k + WINDOW], AFTER))
-                    owner.append(i)
+            for k in range(0, len(word) and max(1, len(word) - overlap), WINDOW - overlap):
+                pieces.append(b"%b %b %b" % (BEFORE, word[k : k + WINDOW], AFTER))
+                owner.append(i)
         size, owner = lengths(toxic, pieces), np.array(owner, np.int64)
         plain = len(toxic.compress(BEFORE + b"  " + AFTER)) - len(BEFORE + AFTER) - 2
         matched = np.flatnonzero(size < np.fromiter(map(len, pieces), np.int64, len(pieces)) + plain - 1)
