@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from premium_recon.llm.main_text import extract_main_text
 from premium_recon.llm.near_duplicates import near_duplicates
 from premium_recon.llm.packing import pack, word_count
 from premium_recon.llm.quality import judge_quality
+from premium_recon.llm.scratch import Scratch
 from premium_recon.llm.tiling import leaked_passages
 from premium_recon.llm.token_counts import count_tokens
 from premium_recon.llm.toxicity import toxicity
 from premium_recon.llm.url_rules import judge_urls
+from premium_recon.llm.vector_codes import compress_vectors
 
 #: Host, start of path and verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -80,3 +84,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_batches(spark: SparkSession, root: str) -> DataFrame:
     """Padded training batches of all documents, by their number of words."""
     return pack(spark, table(spark, root, "documents").select("doc_id", word_count(F.col("text")).alias("n_tokens")))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with their error and that of their label."""
+    codes, codebooks = compress_vectors(spark, table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    codes = Scratch(spark, "embedding-codes").save(codes)
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
