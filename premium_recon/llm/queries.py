@@ -19,6 +19,8 @@ from premium_recon.llm.token_counts import count_tokens
 from premium_recon.llm.toxicity import toxicity
 from premium_recon.llm.url_rules import judge_urls
 from premium_recon.llm.vector_codes import compress_vectors
+from premium_recon.llm.web_archive import read_archives, write_archives
+from premium_recon.session import work_dir
 
 #: Host, start of path and verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -94,3 +96,13 @@ def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     codes = codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
     return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """How each page is stored in web archives, as read back from them."""
+    folder = work_dir(spark, "web-archives")
+    write_archives(table(spark, root, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), folder)
+    number = lambda c: F.regexp_extract(c, "^<urn:capture:(.*)>$", 1).cast("long")
+    return read_archives(spark, folder).select(
+        number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", number(F.col("refers_to")).alias("refers_to"), "problem"
+    )
