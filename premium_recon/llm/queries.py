@@ -13,6 +13,7 @@ from premium_recon.llm.main_text import extract_main_text
 from premium_recon.llm.near_duplicates import near_duplicates
 from premium_recon.llm.packing import pack, word_count
 from premium_recon.llm.quality import judge_quality
+from premium_recon.llm.repeats import find_runs
 from premium_recon.llm.scratch import Scratch
 from premium_recon.llm.tiling import leaked_passages
 from premium_recon.llm.token_counts import count_tokens
@@ -106,3 +107,21 @@ def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
     return read_archives(spark, folder).select(
         number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", number(F.col("refers_to")).alias("refers_to"), "problem"
     )
+
+
+def run_digests(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and checksums of all runs and of the text without repeats."""
+    found = find_runs(spark, documents.select("doc_id", "text"))
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("length"), r.start.alias("start"), r.period.alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    found = found.select("*", best.alias("best")).withColumn("longest", -F.col("best.length"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        F.col("longest").alias("length"),
+        "best.period",
+        F.expr("1000 * longest div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
