@@ -77,8 +77,8 @@ def write_archives(captures: DataFrame, folder: str, least_bytes: int = 0, date:
     Other columns are ignored.
     """
     captures = captures.where("id is not null").select("id", "url", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"))
-    plan = plan_captures(captures, least_bytes).withColumnRenamed("digest", "planned")
-    rows = captures.withColumn("digest", payload_digest(F.col("payload"))).join(plan, "id").where("digest = planned").dropDuplicates(["id"])
+    keys = ["id", "digest"]
+    rows = captures.withColumn("digest", payload_digest(F.col("payload"))).join(plan_captures(captures, least_bytes), keys).dropDuplicates(keys)
     revisit = F.col("refers_to").isNotNull()
     name = lambda c: F.concat(F.lit("<urn:capture:"), c.cast("string"), F.lit(">"))
     status = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n")
