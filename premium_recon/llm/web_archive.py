@@ -16,6 +16,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -112,6 +113,24 @@ def write_archives(captures: DataFrame, folder: str, least_bytes: int = 0, date:
     writer.option("maxRecordsPerFile", FILE_RECORDS).text(folder)
 
 
+class Inflated(io.RawIOBase):
+    """Uncompressed data of gzip members, up to where they can be read."""
+
+    def __init__(self, data: bytes):
+        self.source = gzip.GzipFile(fileobj=io.BytesIO(data))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self.source.read1(len(buffer))
+        except (EOFError, OSError, zlib.error):
+            return 0
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def read_headers(stream: io.BufferedIOBase) -> dict[str, str]:
     """Header lines up to an empty one, by lower-case name."""
     found = {}
@@ -121,28 +140,30 @@ def read_headers(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
+def whole_number(text: str | None) -> int | None:
+    """A header's number, or null if it is missing or damaged."""
+    return int(text) if text and text.isascii() and text.isdigit() and len(text) < 19 else None
+
+
 def file_records(data: bytes) -> Iterator[tuple]:
     """The response, revisit and continuation records of an archive, compressed or not, in RECORDS' order.
 
-    A file that is cut off ends with its last readable bytes.
+    The last record of a file that is cut off has what is left of its content.
     """
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(data))) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
-    try:
-        while line := stream.readline():
-            if not line.startswith(b"WARC/"):
-                continue
-            h = read_headers(stream)
-            content = stream.read(int(h.get("content-length", 0)))
-            kind = h.get("warc-type")
-            if kind in ("response", "revisit", "continuation"):
-                number, total = h.get("warc-segment-number"), h.get("warc-segment-total-length")
-                own = h.get("warc-record-id")
-                yield (
-                    own, kind, h.get("warc-target-uri"), h.get("warc-refers-to"), h.get("warc-payload-digest"),
-                    h.get("warc-segment-origin-id", own) if number else None, number and int(number), total and int(total), content,
-                )
-    except EOFError:
-        return
+    stream = io.BufferedReader(Inflated(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        h = read_headers(stream)
+        content = stream.read(whole_number(h.get("content-length")) or 0)
+        kind = h.get("warc-type")
+        if kind in ("response", "revisit", "continuation"):
+            number, total = (whole_number(h.get(f"warc-segment-{name}")) for name in ("number", "total-length"))
+            own = h.get("warc-record-id")
+            yield (
+                own, kind, h.get("warc-target-uri"), h.get("warc-refers-to"), h.get("warc-payload-digest"),
+                h.get("warc-segment-origin-id", own) if number else None, number, total, content,
+            )
 
 
 def parse_files(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.RecordBatch]:
@@ -214,8 +235,7 @@ def decode(content: bytes, kind: str | None, digest: str | None) -> tuple[bytes
     h = read_headers(stream)
     digest = digest and digest.removeprefix("sha1:")
     if kind == "revisit":
-        length = h.get("content-length", "")
-        return None, int(length) if length.isascii() and length.isdigit() else None, digest, None
+        return None, whole_number(h.get("content-length")), digest, None
     payload, problem = stream.read(), None
     if h.get("transfer-encoding", "").lower() == "chunked":
         payload, problem = unframe(payload)
