@@ -90,13 +90,26 @@ def round_money(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
-def parse_money(c: Column) -> Column:
+#: A number as text: digits with at most one point, and optionally an exponent.
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _bare_amount(c: Column, signs: str) -> Column:
+    return strip_text(F.translate(c, signs, ""))
+
+
+def is_amount(c: Column, signs: str = "$,") -> Column:
+    """Whether text is a number once the given signs and outer white space are gone; null for null."""
+    return _bare_amount(c, signs).rlike(_NUMBER)
+
+
+def parse_money(c: Column, signs: str = "$,") -> Column:
     """Text such as ``$1,471.04``, ``-$5.92`` or ``$-5.92`` as cents.
 
     Dollar signs and thousands separators are removed; text that is still not
-    a number becomes null.
+    a number (:func:`is_amount`) becomes null.
     """
-    cleaned = F.regexp_replace(c, r"[$,]", "")
+    cleaned = F.when(is_amount(c, signs), _bare_amount(c, signs))
     return F.round(cleaned.try_cast(T.DecimalType(24, 6)), 2).cast(MONEY)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,17 +31,26 @@ def merge_extracts(
     (load timestamps and the like). ``file_col`` is always dropped. With
     ``file_col=None`` the table is a single file and every row is kept as is.
     """
-    drop = set(drop)
-    if file_col is not None:
-        drop.add(file_col)
-    data_cols = [c for c in df.columns if c not in drop]
+    drop = {*drop, file_col}
     if file_col is None:
-        return df.select(*data_cols)
-    per_file = df.groupBy(*data_cols, file_col).agg(F.count(F.lit(1)).alias("_copies"))
-    per_row = per_file.groupBy(*data_cols).agg(
-        F.product(F.col("_copies")).cast("long").alias("_copies")
-    )
-    return repeat_rows(per_row, "_copies")
+        return df.select(*[c for c in df.columns if c not in drop])
+    return repeat_rows(count_copies(df, {"_copies": F.lit(True)}, file_col, drop), "_copies")
+
+
+def count_copies(df: DataFrame, states: dict[str, Column], file_col: str = "source_file", drop: Sequence[str] = ()) -> DataFrame:
+    """Each distinct data row once, with the number of times that the merged table holds it.
+
+    ``states`` names conditions on the landed rows: for each there is a count,
+    as if only the rows that meet it had landed.
+    """
+    data_cols = [c for c in df.columns if c != file_col and c not in drop]
+    counts = [F.count(F.when(landed, F.lit(1))).alias(name) for name, landed in states.items()]
+    per_file = df.groupBy(*data_cols, file_col).agg(*counts)
+    # A file without such rows takes no part in the product.
+    products = [
+        F.coalesce(F.product(F.when(F.col(name) > 0, F.col(name))), F.lit(0)).cast("long").alias(name) for name in states
+    ]
+    return per_file.groupBy(*data_cols).agg(*products)
 
 
 #: Copies that one array stands for, so that no count of copies needs a long one.

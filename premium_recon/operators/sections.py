@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premium_recon.functions.text import MONEY, NULL_TOKENS
+from premium_recon.functions.text import NULL_TOKENS, parse_money, strip_text
 
 SHEET = ("source_file", "sheet")
 CURRENT_MARKER = "Current Premium"
@@ -31,12 +31,12 @@ def null_token_cells(cells: Column) -> Column:
 
 
 def strip_cells(cells: Column) -> Column:
-    return F.transform(cells, lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
+    return F.transform(cells, strip_text)
 
 
 def amount_cell(c: Column) -> Column:
     """A premium cell such as ``4.5`` or ``1,204.50`` as cents."""
-    return F.round(F.regexp_replace(c, ",", "").try_cast("decimal(24,6)"), 2).cast(MONEY)
+    return parse_money(c, ",")
 
 
 def column_value(cells: Column, header: Column, label: str) -> Column:
@@ -95,12 +95,11 @@ def tokenised(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("cells", null_token_cells(F.col("cells")))
 
 
-def section_rows(sheets: DataFrame, coverages: dict[str, str]) -> DataFrame:
-    """Member rows of every sheet, typed, with their section.
+def member_rows(sheets: DataFrame) -> DataFrame:
+    """Member rows of every sheet as they are, with their section and the sheet's header.
 
-    ``coverages`` maps output column names to header labels. Only rows whose
-    first cell is all ASCII digits are kept. The header after the first marker
-    names the columns of both sections.
+    Only rows whose first cell is all ASCII digits are kept. The header after
+    the first marker names the columns of both sections.
     """
     rows = tokenised(sheets)
     bounds = sheet_bounds(rows).select(*SHEET, "current_at", "adjustments_at", "header")
@@ -111,15 +110,32 @@ def section_rows(sheets: DataFrame, coverages: dict[str, str]) -> DataFrame:
         F.when((r >= c + 2) & (j.isNull() | (r <= j + 1)), F.lit("current"))
         .when(j.isNotNull() & (r >= j + 2), F.lit("adjustment"))
     )
-    header = F.col("header")
-    return df.select(
+    df = df.select("employer_id", "period", *SHEET, "row_no", section.alias("section"), "header", "cells")
+    return df.where(F.col("section").isNotNull())
+
+
+def section_rows(sheets: DataFrame, coverages: dict[str, str]) -> DataFrame:
+    """Member rows of every sheet, typed, with their section.
+
+    ``coverages`` maps output column names to header labels.
+    """
+    cells, header = F.col("cells"), F.col("header")
+    return member_rows(sheets).select(
         "employer_id",
         "period",
-        "source_file",
-        "sheet",
+        *SHEET,
         "row_no",
-        section.alias("section"),
-        first.alias("cert_no"),
-        column_value(F.col("cells"), header, "NAME").alias("name"),
-        *[amount_cell(column_value(F.col("cells"), header, label)).alias(name) for name, label in coverages.items()],
-    ).where(F.col("section").isNotNull())
+        "section",
+        F.get(cells, 0).alias("cert_no"),
+        column_value(cells, header, "NAME").alias("name"),
+        *[amount_cell(column_value(cells, header, label)).alias(name) for name, label in coverages.items()],
+    )
+
+
+def unmarked_sheets(sheets: DataFrame) -> DataFrame:
+    """Sheets without a ``Current Premium`` marker, which have no sections: employer, period, file and sheet."""
+    marked = F.coalesce(F.get(F.col("cells"), 0) == F.lit(CURRENT_MARKER), F.lit(False))
+    per_sheet = sheets.groupBy(*SHEET).agg(
+        F.max(marked).alias("marked"), F.min("employer_id").alias("employer_id"), F.min("period").alias("period")
+    )
+    return per_sheet.where(~F.col("marked")).select("employer_id", "period", *SHEET)

@@ -358,12 +358,15 @@ def duplicate_bill_lines(spark: SparkSession, root: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def days_late() -> Column:
+    """Days from the end of a payroll row's month to its landing."""
+    due = F.add_months(F.trunc(F.col("period"), "month"), 1)
+    return F.datediff(utc_date(F.col("loaded_at")), due).cast("int")
+
+
 def late_payroll_rows(spark: SparkSession, root: str, grace_days: int = 10) -> DataFrame:
     """Payroll deductions that landed more than ``grace_days`` after their month."""
-    root = tables_for(spark, root)
     rows = tables_for(spark, root).deductions
-    due = F.add_months(F.trunc(F.col("period"), "month"), 1)
-    days_late = F.datediff(utc_date(F.col("loaded_at")), due)
     return rows.select(
         "employer_id",
         "period",
@@ -371,7 +374,7 @@ def late_payroll_rows(spark: SparkSession, root: str, grace_days: int = 10) -> D
         "benefit_code",
         round_money(F.col("payroll_total")).alias("payroll_total"),
         "loaded_at",
-        days_late.cast("int").alias("days_late"),
+        days_late().alias("days_late"),
     ).where(F.col("days_late") > grace_days)
 
 
@@ -509,7 +512,7 @@ def period_readiness(spark: SparkSession, root: str) -> DataFrame:
     vision = t.member_bills.groupBy(*keys).agg(
         F.count(null_token(F.col("product_type"))).alias("vision_rows")
     )
-    medical = t.account_bills.groupBy(*keys).agg(F.count(F.col("bill_number")).alias("medical_rows"))
+    medical = t.account_bills.groupBy(*keys).agg(F.count(null_token(F.col("bill_number"))).alias("medical_rows"))
     life = t.coverage_sheets.select(*keys, "source_file", "sheet").distinct().groupBy(*keys).agg(
         F.count(F.lit(1)).alias("life_statements")
     )

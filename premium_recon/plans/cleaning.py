@@ -111,6 +111,11 @@ def clean_deduction_rows(df: DataFrame) -> DataFrame:
     return df.select(*[fixes[c].alias(c) if c in fixes else F.col(c) for c in df.columns])
 
 
+def added_columns(deductions: DataFrame) -> list[str]:
+    """Columns that a caller added to cleaned payroll rows; matching carries them along."""
+    return [c for c in deductions.columns if c not in DEDUCTION_COLUMNS]
+
+
 def clean_deductions_from(deductions: DataFrame) -> DataFrame:
     df = merge_extracts(deductions, "source_file", drop=("loaded_at",))
     return clean_deduction_rows(df.select(*DEDUCTION_COLUMNS))

@@ -15,7 +15,7 @@ from premium_recon.functions.rules import map_labels, variance_verdict
 from premium_recon.functions.text import MONEY, money_sum
 from premium_recon.operators.joins import keep_unmatched, outer_pair
 from premium_recon.operators.sections import SHEET, section_rows, sheet_bounds, tokenised, amount_cell, column_value
-from premium_recon.plans.cleaning import clean_deductions_from, clean_employees_from
+from premium_recon.plans.cleaning import added_columns, clean_deductions_from, clean_employees_from
 from premium_recon.profiles import COVERAGE_CODES, COVERAGE_COLUMNS, COVERAGES, LIFE
 from premium_recon.sources.tables import Tables, tables_for
 
@@ -104,6 +104,7 @@ def coverage_payroll(deductions: DataFrame) -> DataFrame:
         "employee_amount",
         "employer_amount",
         "payroll_total",
+        *added_columns(deductions),
     )
 
 
@@ -113,7 +114,8 @@ def audit_from(lines: DataFrame, payroll: DataFrame) -> DataFrame:
     billed = lines.select(*keys, "name", "invoice_sum")
     paired = outer_pair(payroll, billed, keys)
     x = (F.col("invoice_sum") - F.col("payroll_total")).cast(MONEY)
-    return paired.select(*AUDIT_COLUMNS[:-1], variance_verdict(x, LIFE.tolerance).alias("audit"))
+    added = [c for c in payroll.columns if c not in AUDIT_COLUMNS]
+    return paired.select(*AUDIT_COLUMNS[:-1], variance_verdict(x, LIFE.tolerance).alias("audit"), *added)
 
 
 class LifeRun:

@@ -26,7 +26,7 @@ from premium_recon.functions.text import MONEY, clean_id, month_index, null_toke
 from premium_recon.operators.joins import lookup
 from premium_recon.operators.ledger import audit_footers, balance_check, journal, journal_legs, order_journal
 from premium_recon.operators.merge import merge_extracts
-from premium_recon.plans.cleaning import clean_deductions_from, clean_employees_from, clean_enrollments_from
+from premium_recon.plans.cleaning import added_columns, clean_deductions_from, clean_employees_from, clean_enrollments_from
 from premium_recon.plans.vision import MASTER_COLUMNS, issues_first
 from premium_recon.profiles import MEDICAL, Profile
 from premium_recon.sources.tables import Tables, tables_for
@@ -134,6 +134,7 @@ def medical_payroll(deductions: DataFrame, profile: Profile = MEDICAL) -> DataFr
         "period",
         "ssn",
         *[fixed.get(c, F.col(c)).alias(c) for c in ("employee_amount", "employer_amount", "payroll_total")],
+        *added_columns(deductions),
     )
 
 

@@ -575,7 +575,7 @@ PERIOD_READINESS = f"""
 WITH p AS (SELECT employer_id, period, count(*) AS payroll_rows, max(loaded_at) AS last_payroll_load
   FROM deductions GROUP BY ALL),
 v AS (SELECT employer_id, period, count({_nt('product_type')}) AS vision_rows FROM member_bills GROUP BY ALL),
-m AS (SELECT employer_id, period, count(bill_number) AS medical_rows FROM account_bills GROUP BY ALL),
+m AS (SELECT employer_id, period, count({_nt('bill_number')}) AS medical_rows FROM account_bills GROUP BY ALL),
 l AS (SELECT employer_id, period, count(DISTINCT (source_file, sheet)) AS life_statements FROM coverage_sheets GROUP BY ALL),
 k AS (SELECT employer_id, period FROM p UNION SELECT employer_id, period FROM v
   UNION SELECT employer_id, period FROM m UNION SELECT employer_id, period FROM l)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premium_recon.functions.rules import (
@@ -26,6 +26,7 @@ from premium_recon.operators.joins import lookup
 from premium_recon.operators.ledger import audit_footers, balance_check, journal, journal_legs
 from premium_recon.operators.merge import merge_extracts
 from premium_recon.plans.cleaning import (
+    added_columns,
     clean_crosswalk_from,
     clean_deductions_from,
     clean_employees_from,
@@ -145,7 +146,8 @@ def resolve_identity_from(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def _payroll(deductions: DataFrame, profile: Profile) -> DataFrame:
     return deductions.where(F.col("benefit_code").isin(list(profile.benefit_codes))).select(
-        "employer_id", "period", "employee_number", "employee_amount", "employer_amount", "payroll_total"
+        "employer_id", "period", "employee_number", "employee_amount", "employer_amount", "payroll_total",
+        *added_columns(deductions),
     )
 
 
@@ -228,19 +230,22 @@ def bill_audit_report(lines: DataFrame) -> DataFrame:
     return body.unionByName(audit_footers(lines, AUDIT_COLUMNS))
 
 
-def journal_from(lines: DataFrame, profile: Profile = VISION, posting_date: dt.date | None = None) -> DataFrame:
-    """Balanced journal per invoice; ER legs go to COBRA when a COBRA end date is set."""
-    ee_account = F.lit(f"01-{profile.ee_gl}-01-01")
+def _accounts(profile: Profile) -> tuple[Column, Column]:
+    """EE and ER account of a line; ER goes to COBRA when a COBRA end date is set."""
     er_gl = F.when(F.col("cobra_end_date").isNotNull(), F.lit(profile.cobra_gl)).otherwise(F.lit(profile.er_gl))
     er_account = F.concat_ws(
         "-", F.lit("01"), er_gl,
         F.coalesce(F.col("org_level_1_code"), F.lit("0")),
         F.coalesce(F.col("org_level_2_code"), F.lit("0")),
     )
+    return F.lit(f"01-{profile.ee_gl}-01-01"), er_account
+
+
+def journal_from(lines: DataFrame, profile: Profile = VISION, posting_date: dt.date | None = None) -> DataFrame:
+    """Balanced journal per invoice."""
     return journal(
         lines,
-        ee_account,
-        er_account,
+        *_accounts(profile),
         f"01-{profile.offset_gl}-01-01",
         profile.reference_label,
         keep_zero_rows=profile.keep_zero_journal_rows,
@@ -249,14 +254,7 @@ def journal_from(lines: DataFrame, profile: Profile = VISION, posting_date: dt.d
 
 
 def legs_from(lines: DataFrame, profile: Profile = VISION) -> DataFrame:
-    ee_account = F.lit(f"01-{profile.ee_gl}-01-01")
-    er_gl = F.when(F.col("cobra_end_date").isNotNull(), F.lit(profile.cobra_gl)).otherwise(F.lit(profile.er_gl))
-    er_account = F.concat_ws(
-        "-", F.lit("01"), er_gl,
-        F.coalesce(F.col("org_level_1_code"), F.lit("0")),
-        F.coalesce(F.col("org_level_2_code"), F.lit("0")),
-    )
-    return journal_legs(lines, ee_account, er_account, keep=("employee_number",))
+    return journal_legs(lines, *_accounts(profile), keep=("employee_number",))
 
 
 class VisionRun:

@@ -7,7 +7,10 @@ filters and column pruning into the scan of every report that uses them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Landing tables of the reconciliation.
 TABLES = (
@@ -22,6 +25,9 @@ TABLES = (
     "coverage_sheets",
 )
 
+# Landing tables whose rows belong to one month.
+MONTHLY_TABLES = ("deductions", "member_bills", "member_adjustments", "account_bills", "coverage_sheets")
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -51,6 +57,16 @@ class Tables:
             return self._read[name]
         raise AttributeError(name)
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables with some of them replaced."""
+        out = Tables(self.spark, self.root)
+        out._read = self._read | tables
+        return out
+
+    def for_period(self, period: dt.date) -> Tables:
+        """The tables of one month: scans of monthly tables read only its rows."""
+        return self.replaced(**{name: getattr(self, name).where(F.col("period") == F.lit(period)) for name in MONTHLY_TABLES})
+
 
 def tables_for(spark: SparkSession, root: str | Tables) -> Tables:
     """``root`` as a :class:`Tables`, reusing it when it already is one."""
