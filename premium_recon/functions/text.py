@@ -138,6 +138,12 @@ def month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+def month_start(c: Column) -> Column:
+    """First day of a month written as ``MM/yyyy``; null for any other text."""
+    valid = c.rlike(r"^(0[1-9]|1[0-2])/[0-9]{4}\z") & ~c.endswith("/0000")
+    return F.when(valid, F.make_date(F.substring(c, 4, 4).cast("int"), F.substring(c, 1, 2).cast("int"), F.lit(1)))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -78,7 +78,8 @@ def audit_footers(lines: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return totals.select(*cols)
 
 
-def _posting(period: Column, posting_date: dt.date | None) -> Column:
+def posting_text(period: Column, posting_date: dt.date | None) -> Column:
+    """The posting date of a journal row: the given one, or the last day of its month."""
     if posting_date is None:
         return posting_date_text(F.last_day(period))
     return posting_date_text(F.lit(posting_date))
@@ -140,7 +141,7 @@ def journal(
     return booked.select(
         *INVOICE,
         "account",
-        _posting(F.col("period"), posting_date).alias("date"),
+        posting_text(F.col("period"), posting_date).alias("date"),
         "type",
         "amount",
         F.lit("JE").alias("journal"),

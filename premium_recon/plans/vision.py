@@ -104,7 +104,7 @@ ENROLLMENT_AUDIT_COLUMNS = (
 def member_bill_lines_from(
     member_bills: DataFrame, member_adjustments: DataFrame, profile: Profile = VISION
 ) -> DataFrame:
-    """Invoice rows and eligibility changes as one set of typed bill lines."""
+    """Invoice rows and eligibility changes as one set of typed bill lines; ``covered`` is the month each is for."""
     bills = null_tokens(merge_extracts(member_bills, "source_file"))
     current = bills.where(F.col("product_type").isNotNull()).select(
         "employer_id",
@@ -116,6 +116,7 @@ def member_bill_lines_from(
         "cobra_end_date",
         F.lit(None).cast("string").alias("reason_code"),
         F.lit(CURRENT).alias("activity"),
+        F.col("period").alias("covered"),
     )
     adjustments = null_tokens(merge_extracts(member_adjustments, "source_file"))
     cost = parse_money(F.col("prem_adj"))
@@ -133,6 +134,7 @@ def member_bill_lines_from(
             F.lit(None).cast("date").alias("cobra_end_date"),
             "reason_code",
             F.when(F.col("reason_code").isNotNull(), F.lit(RETRO)).otherwise(F.lit(CURRENT)).alias("activity"),
+            F.trunc("effective_date", "month").alias("covered"),
         )
     )
     return current.unionByName(retro)
@@ -266,8 +268,11 @@ class VisionRun:
     def lines(self) -> DataFrame:
         return member_bill_lines_from(self.tables.member_bills, self.tables.member_adjustments)
 
+    def crosswalk(self) -> DataFrame:
+        return clean_crosswalk_from(self.tables.name_crosswalk)
+
     def resolved(self) -> DataFrame:
-        return resolve_identity_from(self.lines(), clean_crosswalk_from(self.tables.name_crosswalk))
+        return resolve_identity_from(self.lines(), self.crosswalk())
 
     def deductions(self) -> DataFrame:
         return clean_deductions_from(self.tables.deductions)

@@ -18,6 +18,7 @@ TABLES = (
     "hr_employees",
     "enrollments",
     "deductions",
+    "paychecks",
     "member_bills",
     "member_adjustments",
     "name_crosswalk",

@@ -20,6 +20,8 @@ SCHEMAS = {
     "deductions": "source_file string, employer_id bigint, period date, check_date date, employee_number string, "
     "ssn string, benefit_code string, employee_amount double, employer_amount double, payroll_total double, "
     "loaded_at timestamp",
+    "paychecks": "source_file string, employer_id bigint, employee_number string, pay_frequency string, "
+    "check_date date, gross_pay double, loaded_at timestamp",
     "member_bills": "source_file string, employer_id bigint, period date, member_id string, subscriber_name string, "
     "bill_employee_number string, product_type string, group_suffix string, plan_code string, volume double, "
     "contract_type string, number_covered int, premium_amount string, cobra_end_date date",
