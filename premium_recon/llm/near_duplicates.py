@@ -3,9 +3,9 @@
 Equal shingle sets are collapsed first, so exact copies cost one node. Nodes
 that share a band of their signature are compared with one node of the band
 and of about their size, which links most of a large group in one linear step;
-a second step with other leads joins most of what is left. All nodes that share
-a band, however crowded, and still differ in component are then compared each
-with each if their sizes allow it.
+a second step with central leads joins most of what is left. Nodes that share a
+band and still differ in component are then joined on their rarest shingles,
+which loses no pair, however crowded their bands are.
 """
 
 from __future__ import annotations
@@ -179,19 +179,80 @@ def mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.join(mixed.where("x <> y").select("band"), "band")
 
 
-def stars(members: DataFrame, percent: int, shift: float) -> DataFrame:
+def stars(members: DataFrame, percent: int, shift: float, central: bool = False) -> DataFrame:
     """Pairs of each node with one lead among the nodes of its band that have about as many shingles.
 
     Sets that differ more in size can't be similar. `shift` moves the limits
     between sizes, so that a group cut by one limit is joined with another.
+    Leads are any nodes, or the most `central` ones: those whose bands hold
+    most nodes are nearest to the text that a group of copies started from.
     """
     span = F.floor(F.log("size") / math.log(100 / min(percent, 99)) + shift)
+    place = F.xxhash64("node", F.lit(shift))
     members = members.select("band", "node", span.alias("span"))
-    leads = members.groupBy("band", "span").agg(F.min_by("node", F.xxhash64("node", F.lit(shift))).alias("lead"))
+    if central:
+        crowd = members.join(members.groupBy("band").count(), "band").groupBy("node").agg(F.sum("count").alias("crowd"))
+        members, place = members.join(crowd, "node"), F.struct(-F.col("crowd"), place)
+    leads = members.groupBy("band", "span").agg(F.min_by("node", place).alias("lead"))
     pairs = members.join(leads, ["band", "span"]).where("lead <> node")
     return pairs.select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct()
 
 
+def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, component, size, shingle) for each shingle of (node, component, shingles)."""
+    for batch in batches:
+        for start in range(0, len(batch), 64):
+            part = batch.slice(start, 64)
+            values = [np.frombuffer(v.as_buffer(), np.int64) for v in part.column("shingles")]
+            sizes = np.fromiter(map(len, values), np.int32, len(values))
+            columns = [part.column(c).to_numpy() for c in ("node", "component")] + [sizes]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.repeat(c, sizes)) for c in columns), pa.array(np.concatenate(values))], ["node", "component", "size", "shingle"]
+            )
+
+
+def across(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys occur in several components."""
+    mixed = rows.groupBy(*keys).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return rows.join(mixed.select(*keys), keys)
+
+
+def rare_pairs(scratch: Scratch, rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes in different components that can be similar, by their rarest shingles.
+
+    rows: node, component, size and shingle. If the shingles of all sets are
+    put in one order, two similar sets share one of the first of each: the
+    smaller set can only miss 2 p / (100 + p) of its size among them, the
+    larger one what a partner of the given size leaves. The order starts with
+    shingles that only one component has, as they can't be shared here, and
+    then goes from rare to frequent. So passages that many texts share make no
+    pairs, unless they fill nearly the whole of both texts.
+    """
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    shared = rows.join(counts.where("x <> y").select("shingle", "n"), "shingle")
+    ordered = shared.groupBy("node", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    # Ranks count from 1; those before the first shared shingle are taken by the others.
+    longest = f"size - cast(ceil({percent} * size / 100) as int) + 1 - (size - size(found))"
+    ordered = ordered.selectExpr("node", "component", "size", "size - size(found) as others", f"slice(found, 1, greatest(0, {longest})) as found")
+    first = ordered.selectExpr("node", "component", "size", "others", "posexplode(found) as (at, x)").selectExpr(
+        "node", "component", "size", "at + others + 1 as rank", "x.shingle"
+    )
+    first = scratch.save(first, narrow=True)
+    # Sizes in steps of 2 percent are part of the key, so that a rank only meets sizes that it matters for.
+    step = lambda size: f"cast(floor(ln({size}) * 50) as int)"
+    smaller = first.where(f"rank <= size - cast(ceil({2 * percent} * size / {100 + percent}) as int) + 1").selectExpr("*", f"{step('size')} as step")
+    most = f"least(size, cast(floor((size - rank + 1) * {100 + percent} / {percent}) as int) - size)"
+    least = f"cast(ceil({percent} * size / 100) as int)"
+    larger = first.where(f"{most} >= {least}").selectExpr("*", f"explode(sequence({step(least)}, {step(most)})) as step")
+    keys = ["shingle", "step"]
+    sides = across(smaller.withColumn("smaller", F.lit(True)).unionByName(larger.withColumn("smaller", F.lit(False))), keys)
+    x, y = (sides.where(c).alias(n) for c, n in (("smaller", "x"), ("not smaller", "y")))
+    fits = f"""x.component <> y.component and (x.size < y.size or x.size = y.size and x.node < y.node)
+        and {100 + percent} * (1 + least(x.size - x.rank, y.size - y.rank)) >= {percent} * (x.size + y.size)"""
+    pairs = x.join(y, keys).where(fits)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def similar_groups(
     scratch: Scratch, keyed: DataFrame, signed: DataFrame, width: int, percent: int, miss: float, n: int
 ) -> DataFrame:
@@ -220,14 +281,13 @@ def similar_groups(
     links = confirmed(stars(members, percent, 0.0))
     groups = components(links, scratch)
 
-    links = links.union(confirmed(stars(mixed_bands(members, groups), percent, 0.5)))
+    members = scratch.save(mixed_bands(members, groups), narrow=True)
+    links = links.union(confirmed(stars(members, percent, 0.5, central=True)))
     groups = components(links, scratch)
 
-    members = scratch.save(mixed_bands(members, groups), narrow=True)
-    x, y = members.alias("x"), members.alias("y")
-    alike = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
-    pairs = x.join(y, "band").where(f"x.node < y.node and x.component <> y.component and {alike}")
-    links = links.union(confirmed(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
+    left = mixed_bands(members.drop("component"), groups).select("node", "component").distinct()
+    rows = sets.join(left, "node").select("node", "component", "shingles").mapInArrow(set_rows, "node long, component long, size int, shingle long")
+    links = links.union(confirmed(rare_pairs(scratch, scratch.save(rows), percent)))
     return components(links, scratch)
 
 
