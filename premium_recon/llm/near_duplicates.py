@@ -301,6 +301,5 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, width: int =
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).getField("text_key")
     kept = groups.where("group is not null").groupBy("group").agg(first.alias("key")).select("key")
     kept = kept.union(groups.where("group is null").select("text_key")).distinct()
-    keyed = documents.withColumn("near_duplicate_key", F.xxhash64("doc_id", "text"))
-    kept = kept.withColumnRenamed("key", "near_duplicate_key")
-    return keyed.join(kept, "near_duplicate_key", "left_semi").dropDuplicates(["near_duplicate_key"]).drop("near_duplicate_key").select(documents.columns)
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
