@@ -127,3 +127,18 @@ def keep_unmatched(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     for k in on:
         cond = cond & (F.col("_lk_" + k) == F.col("_rk_" + k))
     return lk.join(rk, cond, "left_anti").select(*left.columns)
+
+
+#: Tasks that the rows of one key can be dealt to.
+SPREAD = 32
+
+
+def spread_join(rows: DataFrame, few: DataFrame, on: str) -> DataFrame:
+    """Inner join of ``rows`` with ``few`` rows per key, where one key may hold a large part of ``rows``.
+
+    The rows of a key are dealt to ``SPREAD`` groups by their hash, and the
+    other side is repeated for each, so no key is left to a single task.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int")
+    repeated = few.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    return rows.withColumn("_part", part).join(repeated, [on, "_part"]).drop("_part")

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from premium_recon.functions.text import MONEY, money_sum, month_index, round_money, strip_text, utc_date
-from premium_recon.operators.joins import keep_unmatched
+from premium_recon.operators.joins import keep_unmatched, spread_join
 from premium_recon.plans import medical as med
 from premium_recon.plans import vision as vis
 from premium_recon.plans.life import LifeRun
@@ -178,7 +178,7 @@ def enrolled_not_billed(spark: SparkSession, root: str) -> DataFrame:
         elections = census.where(F.col("benefit_code") == code).select(
             "employer_id", "employee_number", "ssn", "benefit_option"
         )
-        expanded = elections.join(periods, "employer_id")
+        expanded = spread_join(elections, periods, "employer_id")
         billed = current.select("employer_id", "period", key)
         missing = keep_unmatched(expanded, billed, ["employer_id", "period", key])
         out.append(

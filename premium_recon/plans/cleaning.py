@@ -9,6 +9,8 @@ every line matched to it, exactly as the spreadsheet workflow does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ DEDUCTION_COLUMNS = (
 )
 
 
+def with_codes(rows: DataFrame, codes: Sequence[str] | None) -> DataFrame:
+    """Landed rows of some benefit codes, or all of them.
+
+    The condition is on the raw code, so Parquet skips row groups without it.
+    Filtering before the merge is exact, as the code is part of each row.
+    """
+    return rows if codes is None else rows.where(F.col("benefit_code").isin(list(codes)))
+
+
 def merged_employees(hr_employees: DataFrame) -> DataFrame:
     """Employee master extracts combined file by file, values untouched."""
     return merge_extracts(hr_employees, "source_file", drop=("extracted_at",)).select(

@@ -15,7 +15,7 @@ from premium_recon.functions.rules import map_labels, variance_verdict
 from premium_recon.functions.text import MONEY, money_sum
 from premium_recon.operators.joins import keep_unmatched, outer_pair
 from premium_recon.operators.sections import SHEET, section_rows, sheet_bounds, tokenised, amount_cell, column_value
-from premium_recon.plans.cleaning import added_columns, clean_deductions_from, clean_employees_from
+from premium_recon.plans.cleaning import added_columns, clean_deductions_from, clean_employees_from, with_codes
 from premium_recon.profiles import COVERAGE_CODES, COVERAGE_COLUMNS, COVERAGES, LIFE
 from premium_recon.sources.tables import Tables, tables_for
 
@@ -137,7 +137,7 @@ class LifeRun:
         return member_lines(self.sections(), self.employees(), "adjustment")
 
     def payroll(self) -> DataFrame:
-        return coverage_payroll(clean_deductions_from(self.tables.deductions))
+        return coverage_payroll(clean_deductions_from(with_codes(self.tables.deductions, LIFE.benefit_codes)))
 
     def audit(self) -> DataFrame:
         return audit_from(self.lines(), self.payroll())

@@ -10,6 +10,7 @@ member.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from premium_recon.functions.rules import (
     review_comment,
 )
 from premium_recon.functions.text import MONEY, clean_id, month_index, null_tokens, round_money
-from premium_recon.operators.joins import lookup
+from premium_recon.operators.joins import lookup, spread_join
 from premium_recon.operators.ledger import audit_footers, balance_check, journal, journal_legs, order_journal
 from premium_recon.operators.merge import merge_extracts
-from premium_recon.plans.cleaning import added_columns, clean_deductions_from, clean_employees_from, clean_enrollments_from
+from premium_recon.plans.cleaning import added_columns, clean_deductions_from, clean_employees_from, clean_enrollments_from, with_codes
 from premium_recon.plans.vision import MASTER_COLUMNS, issues_first
 from premium_recon.profiles import MEDICAL, Profile
 from premium_recon.sources.tables import Tables, tables_for
@@ -191,7 +192,7 @@ def enrollment_audit_from(lines: DataFrame, census: DataFrame, employees: DataFr
     elections = census.where(F.col("benefit_code").isin(list(profile.benefit_codes))).select(
         "employer_id", "employee_number", "ssn", "benefit_long", "benefit_option"
     )
-    df = elections.join(periods, "employer_id")
+    df = spread_join(elections, periods, "employer_id")
     billed = current.select("employer_id", "period", "ssn", "contract_type", "contract_size", "coverage_month")
     df = lookup(df, billed, ["employer_id", "period", "ssn"])
     df = lookup(df, employees.select("employer_id", "ssn", "employee_name"), ["employer_id", "ssn"])
@@ -261,20 +262,21 @@ class MedicalRun:
         merged = null_tokens(merge_extracts(self.tables.account_bills, "source_file"))
         return typed_bill_rows(merged, self.names())
 
-    def deductions(self) -> DataFrame:
-        return clean_deductions_from(self.tables.deductions)
+    def deductions(self, codes: Sequence[str] | None = None) -> DataFrame:
+        return clean_deductions_from(with_codes(self.tables.deductions, codes))
 
-    def census(self) -> DataFrame:
-        return clean_enrollments_from(self.tables.enrollments)
+    def census(self, codes: Sequence[str] | None = None) -> DataFrame:
+        return clean_enrollments_from(with_codes(self.tables.enrollments, codes))
 
     def employees(self) -> DataFrame:
         return clean_employees_from(self.tables.hr_employees)
 
     def audited(self) -> DataFrame:
-        return audit_lines(self.lines(), medical_payroll(self.deductions()), self.census(), self.employees())
+        codes = MEDICAL.benefit_codes
+        return audit_lines(self.lines(), medical_payroll(self.deductions(codes)), self.census(codes), self.employees())
 
     def enrollment_audit(self) -> DataFrame:
-        return enrollment_audit_from(self.lines(), self.census(), self.employees())
+        return enrollment_audit_from(self.lines(), self.census(MEDICAL.benefit_codes), self.employees())
 
 
 # Reports over a folder of landing tables.
@@ -369,7 +371,7 @@ def medical_payroll_variance(spark: SparkSession, root: str) -> DataFrame:
 
     run = MedicalRun(spark, root)
     current = run.lines().where(~F.col("retro"))
-    payroll = medical_payroll(run.deductions()).select("employer_id", "period", "ssn", "payroll_total")
+    payroll = medical_payroll(run.deductions(MEDICAL.benefit_codes)).select("employer_id", "period", "ssn", "payroll_total")
     df = lookup(current, payroll, ["employer_id", "period", "ssn"])
     x = (F.col("cost") - F.col("payroll_total")).cast(MONEY)
     return df.select(

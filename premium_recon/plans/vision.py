@@ -9,6 +9,7 @@ and periods at once; the invoice is (``employer_id``, ``period``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from premium_recon.functions.rules import (
     variance_verdict,
 )
 from premium_recon.functions.text import MONEY, null_tokens, parse_money, strip_text
-from premium_recon.operators.joins import lookup
+from premium_recon.operators.joins import lookup, spread_join
 from premium_recon.operators.ledger import audit_footers, balance_check, journal, journal_legs
 from premium_recon.operators.merge import merge_extracts
 from premium_recon.plans.cleaning import (
@@ -31,6 +32,7 @@ from premium_recon.plans.cleaning import (
     clean_deductions_from,
     clean_employees_from,
     clean_enrollments_from,
+    with_codes,
 )
 from premium_recon.profiles import VISION, Profile
 from premium_recon.sources.tables import Tables, tables_for
@@ -202,7 +204,7 @@ def enrollment_audit_from(
     elections = census.where(F.col("benefit_code").isin(list(profile.benefit_codes))).select(
         "employer_id", "employee_number", "benefit_long", "benefit_option"
     )
-    df = elections.join(periods, "employer_id")
+    df = spread_join(elections, periods, "employer_id")
     df = lookup(df, current.select("employer_id", "period", "employee_number", "contract_type"),
                 ["employer_id", "period", "employee_number"])
     df = lookup(df, employees.select("employer_id", "employee_number", "employee_name"),
@@ -274,20 +276,21 @@ class VisionRun:
     def resolved(self) -> DataFrame:
         return resolve_identity_from(self.lines(), self.crosswalk())
 
-    def deductions(self) -> DataFrame:
-        return clean_deductions_from(self.tables.deductions)
+    def deductions(self, codes: Sequence[str] | None = None) -> DataFrame:
+        return clean_deductions_from(with_codes(self.tables.deductions, codes))
 
-    def census(self) -> DataFrame:
-        return clean_enrollments_from(self.tables.enrollments)
+    def census(self, codes: Sequence[str] | None = None) -> DataFrame:
+        return clean_enrollments_from(with_codes(self.tables.enrollments, codes))
 
     def employees(self) -> DataFrame:
         return clean_employees_from(self.tables.hr_employees)
 
     def audited(self) -> DataFrame:
-        return audited_lines_from(self.resolved(), self.deductions(), self.census(), self.employees())
+        codes = VISION.benefit_codes
+        return audited_lines_from(self.resolved(), self.deductions(codes), self.census(codes), self.employees())
 
     def enrollment_audit(self) -> DataFrame:
-        return enrollment_audit_from(self.resolved(), self.census(), self.employees())
+        return enrollment_audit_from(self.resolved(), self.census(VISION.benefit_codes), self.employees())
 
 
 # Reports over a folder of landing tables.
@@ -344,7 +347,7 @@ def payroll_variance(spark: SparkSession, root: str) -> DataFrame:
     """Current vision lines against payroll, with the variance and its verdict."""
     run = VisionRun(spark, root)
     current = run.resolved().where(F.col("activity") == F.lit(CURRENT))
-    payroll = _payroll(run.deductions(), VISION).select("employer_id", "period", "employee_number", "payroll_total")
+    payroll = _payroll(run.deductions(VISION.benefit_codes), VISION).select("employer_id", "period", "employee_number", "payroll_total")
     df = lookup(current, payroll, ["employer_id", "period", "employee_number"])
     x = (F.col("cost") - F.col("payroll_total")).cast(MONEY)
     return df.select(
