@@ -29,6 +29,8 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+#: The start of a tag, comment or declaration.
+OPENS = re.compile(r"<[a-z/!?]", re.I)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SPACE = re.compile(r"\s+")
 ARTICLE = {"article", "main"}
@@ -59,6 +61,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 def parse(page: str) -> list[tuple[str, str, str]]:
     """The page as (kind, name, rest): text, open or close tag with its attributes."""
     parts, end = [], 0
+    # A tag that the page's end cuts off is markup too; without it, no tag is searched for an end that never comes.
+    cut = OPENS.search(page, page.rfind(">") + 1)
+    page = page[: cut.start()] if cut else page
     for m in MARKUP.finditer(page):
         if m.start() > end:
             parts.append(("text", "", page[end : m.start()]))

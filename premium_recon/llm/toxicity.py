@@ -138,15 +138,15 @@ def toxicity(
     with `keep_text`) with toxic_words (words that the toxic dictionary suits
     better) and score (0 to 1). Null and empty texts score as texts without
     such words. The model learns from the examples (doc_id, text) that have
-    labels (doc_id, toxic: 0 or 1; of several the greatest counts): about
+    labels (doc_id, toxic: 0 or 1; of several the greatest counts): up to
     `sample` ids of each class, drawn by hash, which bounds what the driver
     reads. With examples of one class only, every score is 1 if that is the
     toxic one, else 0.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic"), sample / counts.get(True, 1)).otherwise(sample / counts.get(False, 1))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6 < share)
+    labels = labels.join(examples.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    drawn = [labels.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in ("toxic", "not toxic")]
+    chosen = drawn[0].union(drawn[1])
     # The chosen labels are few by design, so they can be sent to where the texts are.
     rows = examples.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     rows = rows.select("text", "toxic").toPandas()
