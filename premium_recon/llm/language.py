@@ -162,4 +162,4 @@ def identify_language(
     if rows.empty:
         return add_columns(documents, RESULTS, lambda t: [pa.array([UNKNOWN] * len(t)), pa.array([0.0] * len(t))], keep=keep_text)
     model = spark.sparkContext.broadcast(learn(pa.array(rows["text"], pa.string()), rows["lang"].to_numpy(str), read_pieces(vocabulary)))
-    return add_columns(documents, RESULTS, partial(predict, model=model), keep=keep_text, limit=2 * W.SLICE_BYTES)
+    return add_columns(documents, RESULTS, partial(predict, model=model), keep=keep_text)

@@ -158,4 +158,4 @@ def toxicity(
     texts = pa.array(rows["text"], pa.string())
     found = np.concatenate([hits(wording, texts.slice(i, 500)) for i in range(0, len(texts), 500)])
     model = spark.sparkContext.broadcast((wording, *calibrate(found, is_toxic)))
-    return add_columns(documents, RESULTS, partial(score_texts, model=model), keep=keep_text, limit=2 * W.SLICE_BYTES)
+    return add_columns(documents, RESULTS, partial(score_texts, model=model), keep=keep_text)
