@@ -10,6 +10,7 @@ bytes, which also catches unseen forms of a known stem.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable
 from functools import partial
@@ -85,16 +86,16 @@ def trimmed(words: W.Words) -> W.Words:
 
 def uses(texts: Iterable[str]) -> Counter:
     """In how many different places each word stands: after how many different words. Copies of a text add nothing."""
-    counts, seen = Counter(), set()
+    codes, pairs = {b"": 0}, array("q")
     for text in texts:
-        before = b""
+        before = 0
         for word in re.split(rb"[^0-9a-z\x80-\xff]+", text.encode().lower()):
-            pair = hash((before, word))
-            if word and pair not in seen:
-                seen.add(pair)
-                counts[word] += 1
-            before = word
-    return counts
+            code = codes.setdefault(word, len(codes))
+            if code:
+                pairs.append(before << 32 | code)
+            before = code
+    counts = np.bincount(np.unique(np.array(pairs, np.int64)) & 0xFFFFFFFF, minlength=len(codes))
+    return Counter({word: n for word, n in zip(codes, counts.tolist(), strict=True) if n})
 
 
 def learn_wording(toxic: list[str], ordinary: list[str], places: int = 6, ratio: float = 20.0, common: int = 3000) -> Wording:
