@@ -1,22 +1,19 @@
 """Incremental jobs: landing payroll and auditing invoice rows as they arrive.
 
 Both jobs are Structured Streaming queries over the landing tables read as
-file streams. Progress lives in a checkpoint folder and results go to a file
-sink that commits each micro-batch exactly once, so stopping and restarting a
-job neither loses nor repeats rows. Run them continuously, or with
+file streams. Progress lives in a checkpoint folder and each micro-batch is
+written exactly once, so stopping and restarting a job neither loses nor
+repeats rows. Run them continuously, or with
 ``available_now=True`` to process whatever has landed and stop.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from premium_recon.functions.text import null_tokens
 from premium_recon.operators.merge import repeat_rows
@@ -84,49 +81,28 @@ def land_payroll(
 # Exact extract merge on a stream.
 
 
-def _merge_state_fn(data_cols: list[str], file_col: str):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            files, counts, emitted = state.get
-            seen = dict(zip(files, counts))
-        else:
-            seen, emitted = {}, 0
-        for pdf in batches:
-            for f, n in pdf[file_col].value_counts(dropna=False).items():
-                seen[f] = seen.get(f, 0) + int(n)
-        product = 1
-        for n in seen.values():
-            product *= n
-        state.update((list(seen.keys()), list(seen.values()), product))
-        if product > emitted:
-            row = dict(zip(data_cols, key))
-            row["_copies"] = product - emitted
-            yield pd.DataFrame([row])
-
-    return step
-
-
-def merge_stream(rows: DataFrame, file_col: str = "source_file", drop: tuple[str, ...] = ()) -> DataFrame:
-    """The extract merge of :func:`premium_recon.operators.merge.merge_extracts` on a stream.
-
-    State per distinct data row holds its count in each file. When rows land,
-    the product of the counts grows and only the new copies are emitted, so
-    the appended output always equals the batch merge of everything landed
-    so far, whatever the arrival order.
+def merge_batch(rows: DataFrame, batch_id: int, counts_dir: str, file_col: str = "source_file") -> DataFrame:
+    """The rows that a batch of landed rows adds to the merged table.
+
+    The merged table holds a row as often as
+    :func:`premium_recon.operators.merge.merge_extracts` says, which is the
+    product of its counts in each file. Each batch writes its counts to a
+    folder of its own in ``counts_dir``; with those of earlier batches they
+    tell how far the product has grown. So all batches together give the
+    merged table of everything landed, in whatever order it arrived, and a
+    batch that was stopped can run again under its number.
     """
-    data_cols = [c for c in rows.columns if c != file_col and c not in drop]
-    out_schema = T.StructType(
-        [rows.schema[c] for c in data_cols] + [T.StructField("_copies", T.LongType())]
-    )
-    state_schema = "files array<string>, counts array<bigint>, emitted bigint"
-    merged = rows.select(*data_cols, file_col).groupBy(*data_cols).applyInPandasWithState(
-        _merge_state_fn(data_cols, file_col),
-        out_schema,
-        state_schema,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return repeat_rows(merged, "_copies")
+    data_cols = [c for c in rows.columns if c != file_col]
+    counts = rows.groupBy(*data_cols, file_col).agg(F.count("*").alias("_n")).withColumn("_row", F.xxhash64(*data_cols))
+    counts.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
+    schema = T.StructType([*counts.schema, T.StructField("batch", T.LongType())])
+    landed = rows.sparkSession.read.schema(schema).parquet(counts_dir).where(F.col("batch") <= batch_id)
+    now = landed.where(F.col("batch") == batch_id).select("_row").distinct()
+    before = F.coalesce(F.sum(F.when(F.col("batch") < batch_id, F.col("_n"))), F.lit(0))
+    per_file = landed.join(now, "_row", "left_semi").groupBy(*data_cols, file_col).agg(before.alias("_before"), F.sum("_n").alias("_after"))
+    product = lambda n: F.coalesce(F.product(F.when(F.col(n) > 0, F.col(n))), F.lit(0)).cast("long")
+    grown = per_file.groupBy(*data_cols).agg((product("_after") - product("_before")).alias("_copies"))
+    return repeat_rows(grown, "_copies")
 
 
 def audit_invoice_stream(
@@ -142,8 +118,10 @@ def audit_invoice_stream(
     Payroll, census, master and employer names are reference tables; they are
     written once per start to a new folder under ``reference_dir`` so every
     micro-batch joins against a plain table scan instead of recomputing the
-    merges. Invoice rows go
-    through the streaming merge, typing and the same audit as the batch job.
+    merges. Each batch of invoice rows goes through the merge, typing and the
+    same audit as the batch job, and is written to a folder of its own in
+    ``out_dir``, which a repeated batch replaces. The merge keeps its counts
+    in the checkpoint folder.
     """
     refs = {
         "payroll": med.medical_payroll(clean_deductions_from(read_table(spark, root, "deductions"))),
@@ -157,10 +135,17 @@ def audit_invoice_stream(
         df.write.parquet(path)
         static[name] = spark.read.parquet(path)
     names = med.employer_names(read_table(spark, root, "employers"))
-    rows = merge_stream(stream_table(spark, root, "account_bills"))
-    lines = med.typed_bill_rows(null_tokens(rows), names)
-    audited = med.audit_lines(lines, static["payroll"], static["census"], static["employees"])
-    return _run(audited.select(*med.AUDIT_COLUMNS, "ee_gl", "er_gl"), out_dir, checkpoint, available_now)
+
+    def audit_batch(landed: DataFrame, batch_id: int) -> None:
+        rows = merge_batch(landed, batch_id, f"{checkpoint}/merged")
+        lines = med.typed_bill_rows(null_tokens(rows), names)
+        audited = med.audit_lines(lines, static["payroll"], static["census"], static["employees"])
+        audited.select(*med.AUDIT_COLUMNS, "ee_gl", "er_gl").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    writer = stream_table(spark, root, "account_bills").writeStream.foreachBatch(audit_batch).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def invoice_stream_reports(spark: SparkSession, out_dir: str, posting_date=None) -> dict[str, DataFrame]:

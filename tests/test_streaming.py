@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from oracle import spark_rows
+from premium_recon.operators.merge import merge_extracts
 from premium_recon.plans import medical
 from premium_recon.sources.tables import TABLES, read_table
 from premium_recon.streaming import ingest
@@ -57,3 +58,22 @@ def test_invoice_stream_equals_batch_audit_whatever_the_arrival_order(spark, dat
     batch_journal = medical.journal_from(medical.MedicalRun(spark, source).audited())
     assert Counter(spark_rows(reports["journal"])[1]) == Counter(spark_rows(batch_journal)[1])
     assert reports["balance_check"].count() == reports["footers"].count()
+
+
+def test_a_batch_stopped_halfway_neither_loses_nor_repeats_rows(spark, tmp_path):
+    schema = "source_file string, k string, v int"
+    batches = [
+        [("f1", "a", 1), ("f1", "a", 1), ("f2", "b", None)],
+        [("f2", "a", 1), ("f2", "a", 1), ("f1", None, None), ("f2", "b", None)],
+        [("f3", "a", 1), ("f2", "a", 1), ("f1", "c", 3)],
+    ]
+    got = Counter()
+    for i, rows in enumerate(batches):
+        landed = spark.createDataFrame(rows, schema)
+        # The first try gets as far as its counts; the batch then runs again.
+        ingest.merge_batch(landed, i, f"{tmp_path}/counts")
+        again = ingest.merge_batch(landed, i, f"{tmp_path}/counts")
+        assert "Python" not in again._jdf.queryExecution().toString() and "Pandas" not in again._jdf.queryExecution().toString()
+        got += Counter(map(tuple, again.collect()))
+        everything = spark.createDataFrame([row for part in batches[: i + 1] for row in part], schema)
+        assert got == Counter(map(tuple, merge_extracts(everything).collect()))
