@@ -7,9 +7,9 @@ the product of ``c(f)`` over the files that hold it: a row present once in
 two files appears once, a row repeated inside one file stays repeated.
 
 On Spark this is two aggregations and a generator instead of a chain of joins:
-count each row per file (map-side partial aggregation collapses repeats before
-the shuffle), multiply the counts per distinct row, and emit the row that many
-times. The cost is independent of the number of files.
+count each row per file, multiply the counts per distinct row, and emit the row
+that many times. Equal rows are brought together once, which serves both
+aggregations, so a table is shuffled a single time however many files it has.
 """
 
 from __future__ import annotations
@@ -45,7 +45,10 @@ def count_copies(df: DataFrame, states: dict[str, Column], file_col: str = "sour
     """
     data_cols = [c for c in df.columns if c != file_col and c not in drop]
     counts = [F.count(F.when(landed, F.lit(1))).alias(name) for name, landed in states.items()]
-    per_file = df.groupBy(*data_cols, file_col).agg(*counts)
+    # Grouping normalises floating-point numbers, so they can't tell Spark where rows are.
+    exact = [c for c, kind in df.dtypes if c in data_cols and kind not in ("float", "double")]
+    together = df.repartition(*exact) if exact else df
+    per_file = together.groupBy(*data_cols, file_col).agg(*counts)
     # A file without such rows takes no part in the product.
     products = [
         F.coalesce(F.product(F.when(F.col(name) > 0, F.col(name))), F.lit(0)).cast("long").alias(name) for name in states
