@@ -112,10 +112,11 @@ def restated_verdicts(spark: SparkSession, root: str | Tables, grace_days: int =
 
     run = vis.VisionRun(spark, tables)
     rows = with_gaps(of(VISION), [*invoice, "employee_number", "benefit_code"])
-    vision = vis.audited_lines_from(run.resolved(), rows, run.census(), run.employees())
+    vision = vis.audited_lines_from(run.lines(), run.crosswalk(), rows, run.census(VISION.benefit_codes), run.employees())
+    vision = vision.withColumns({c: F.coalesce(c, F.lit(1)) * F.col("copies") for c in ("now", "closed")})
     run = med.MedicalRun(spark, tables)
     rows = with_gaps(of(MEDICAL), [*invoice, "ssn", "benefit_code"])
-    medical = med.audit_lines(run.lines(), med.medical_payroll(rows), run.census(), run.employees())
+    medical = med.audit_lines(run.lines(), med.medical_payroll(rows), run.census(MEDICAL.benefit_codes), run.employees())
     rows = with_gaps(lif.coverage_payroll(of(LIFE)), [*invoice, "employee_number", "coverage", "ssn"])
     life = lif.audit_from(lif.LifeRun(spark, tables).lines(), rows).withColumnRenamed("invoice_sum", "cost")
     life = life.where(F.col("cost").isNotNull() | (F.col("now") > 0))
