@@ -15,7 +15,7 @@ from premium_recon.plans import vision as vis
 from premium_recon.plans.checks import days_late, verdict_class, with_carrier
 from premium_recon.plans.cleaning import DEDUCTION_COLUMNS, clean_deduction_rows
 from premium_recon.plans.inputs import bill_input_errors
-from premium_recon.plans.monthly import coverage_run, id_keyed_reconciliation, name_keyed_reconciliation
+from premium_recon.plans.monthly import coverage_run, id_keyed_reconciliation, materialise, name_keyed_reconciliation
 from premium_recon.profiles import LIFE, MEDICAL, VISION
 from premium_recon.session import checkpoint_root, work_dir
 from premium_recon.sources.tables import Tables, tables_for
@@ -106,7 +106,7 @@ def restated_verdicts(spark: SparkSession, root: str | Tables, grace_days: int =
     """
     tables = tables_for(spark, root)
     codes = [*VISION.benefit_codes, *MEDICAL.benefit_codes, *LIFE.benefit_codes]
-    payroll = _checkpoint(payroll_states(tables.deductions, codes, grace_days))
+    payroll = materialise(payroll_states(tables.deductions, codes, grace_days))
     of = lambda profile: payroll.where(F.col("benefit_code").isin(list(profile.benefit_codes)))
     invoice = ["employer_id", "period"]
 

@@ -16,6 +16,7 @@ from premium_recon.plans.close import month_close, restated_verdicts
 from premium_recon.plans.inputs import bill_input_errors
 from premium_recon.plans.monthly import coverage_reconciliation, id_keyed_reconciliation, name_keyed_reconciliation
 from premium_recon.plans.settlement_sql import settlement_reference_sql
+from premium_recon.session import checkpoint_root
 from premium_recon.sources.tables import Tables
 
 JULY, AUGUST = dt.date(2023, 7, 1), dt.date(2023, 8, 1)
@@ -110,3 +111,9 @@ def test_both_states_equal_audits_of_what_had_landed(spark, data_dir, grace_days
         want[(*key, *a, *b, b[0] - a[0])] += 1
     assert Counter(tuple(r) for r in restated_verdicts(spark, tables, grace_days).collect()) == want
     assert (closed == now) == (grace_days > 10)
+
+
+def test_payroll_of_both_states_is_stored_as_a_table(spark, root):
+    """The audits read payroll from compressed files that hold only the columns they need."""
+    stored = checkpoint_root(spark).split(":")[-1]
+    assert [f for f in restated_verdicts(spark, root).inputFiles() if stored in f]
